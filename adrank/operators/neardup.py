@@ -80,13 +80,8 @@ def candidate_pairs(weights: DataFrame, threshold: float, margin: float) -> Data
     return a.join(b, ["task", "gram"]).where(F.col("url_a") < F.col("url_b")).select("task", "url_a", "url_b").distinct()
 
 
-def similar_pairs(weights: DataFrame, threshold: float = 0.5, margin: float = 1e-9,
-                  band: float | None = None) -> DataFrame:
-    """(task, url_a, url_b, sim): every pair of ads of one task with cosine > threshold.
-
-    With ``band``, only pairs with threshold < sim < threshold + band.
-    """
-    cand = candidate_pairs(weights, threshold, margin)
+def verify_pairs(cand: DataFrame, weights: DataFrame, threshold: float, band: float | None = None) -> DataFrame:
+    """Exact cosine of candidate pairs (task, url_a, url_b): join both vectors on (ad, gram), sum products."""
     va = weights.select("task", F.col("url").alias("url_a"), "gram", F.col("weight").alias("wa"))
     vb = weights.select("task", F.col("url").alias("url_b"), "gram", F.col("weight").alias("wb"))
     dots = (
@@ -101,6 +96,33 @@ def similar_pairs(weights: DataFrame, threshold: float = 0.5, margin: float = 1e
     return out.select("task", "url_a", "url_b", "sim")
 
 
+def similar_pairs(weights: DataFrame, threshold: float = 0.5, margin: float = 1e-9,
+                  band: float | None = None) -> DataFrame:
+    """(task, url_a, url_b, sim): every pair of ads of one task with cosine > threshold.
+
+    With ``band``, only pairs with threshold < sim < threshold + band.
+    """
+    return verify_pairs(candidate_pairs(weights, threshold, margin), weights, threshold, band)
+
+
+def minhash_candidates(weights: DataFrame, tables: int = 30, seed: int = 17, features: int = 1 << 22) -> DataFrame:
+    """Approximate candidates: ads of one task sharing a MinHash value of their kept-gram sets.
+
+    MLlib ``MinHashLSH`` over hashed binary gram sets; a pair with Jaccard similarity J is a
+    candidate with probability 1 - (1 - J)^tables. Deterministic for a given ``seed``.
+    """
+    from pyspark.ml.feature import HashingTF, MinHashLSH
+
+    sets = weights.groupBy(*DOC).agg(F.collect_list("gram").alias("_grams"))
+    vecs = HashingTF(inputCol="_grams", outputCol="_set", numFeatures=features, binary=True).transform(sets)
+    model = MinHashLSH(inputCol="_set", outputCol="_hashes", numHashTables=tables, seed=seed).fit(vecs)
+    joined = model.approxSimilarityJoin(vecs, vecs, 1.0, distCol="_jd")
+    return joined.where(
+        (F.col("datasetA.task") == F.col("datasetB.task")) & (F.col("datasetA.url") < F.col("datasetB.url"))
+    ).select(F.col("datasetA.task").alias("task"), F.col("datasetA.url").alias("url_a"),
+             F.col("datasetB.url").alias("url_b")).distinct()
+
+
 def closed_edges(pairs: DataFrame, ads: DataFrame) -> DataFrame:
     """(task, src, dst): both directions of every pair plus a self edge for every ad with a url."""
     both = pairs.select("task", F.col("url_a").alias("src"), F.col("url_b").alias("dst")).unionByName(

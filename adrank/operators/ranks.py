@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.session import shared_dir
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -22,13 +24,18 @@ def _partitions(df: DataFrame) -> int:
 def prefix_totals(df: DataFrame, keys: list[str], order: str, weight: str | None = None) -> DataFrame:
     """Add ``_below`` (weight of rows with a smaller ``order`` in the same group) and ``_total``.
 
-    ``(keys, order)`` must be unique in ``df``. ``weight`` defaults to 1 per row.
+    ``(keys, order)`` must be unique in ``df``. ``weight`` defaults to 1 per row. The
+    range-partitioned table is checkpointed (reliably, into the shared checkpoint folder) so
+    the local running sums and the per-partition totals see the same partition ids even when
+    a task is re-run on another executor.
     """
+    shared_dir(df.sparkSession)
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
     ranged = (
         df.withColumn("_w", w)
         .repartitionByRange(_partitions(df), *[F.col(k) for k in keys], F.col(order))
         .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
     local_w = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(local_w), F.lit(0)))

@@ -20,6 +20,7 @@ from adrank.operators import neardup
 from adrank.operators.keep_last import keep_last
 from adrank.operators.ranks import value_ranks, avg_rank_col
 from adrank.params import KEYWORD_LISTS, RankParams, english_stop_words
+from adrank.session import shared_dir
 from adrank.sources import labels as label_src
 from adrank.sources.snapshots import LINE_KEY, clean_lines, scrape_order_rank, with_crawl_date
 from adrank.sources.tables import read_table, small_side
@@ -40,6 +41,12 @@ class AdData:
         self.params = params or RankParams()
         self.stop_words = stop_words if stop_words is not None else english_stop_words()
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        """Materialise a frame that several later steps read: checkpointed into the shared
+        checkpoint folder, which also cuts its lineage."""
+        shared_dir(self.spark)
+        return df.checkpoint()
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
@@ -99,7 +106,7 @@ class AdData:
     def task_ads(self) -> DataFrame:
         """Per task, the last relevant line with a description of every url, in file order."""
         rel = self.relevant(self.lines_with_copies).where(F.col("description").isNotNull())
-        return keep_last(rel, ["task", "url"], FILE_ORDER, AD_COLUMNS)
+        return self._stored(keep_last(rel, ["task", "url"], FILE_ORDER, AD_COLUMNS))
 
     @cached_property
     def ad_counts(self) -> DataFrame:
@@ -115,12 +122,12 @@ class AdData:
 
     @cached_property
     def weights(self) -> DataFrame:
-        return neardup.tfidf_weights(self.postings, self.gram_frequencies)
+        return self._stored(neardup.tfidf_weights(self.postings, self.gram_frequencies))
 
     @cached_property
     def pairs(self) -> DataFrame:
         d = self.params.dedup
-        return neardup.similar_pairs(self.weights, d.threshold, d.prefix_margin)
+        return self._stored(neardup.similar_pairs(self.weights, d.threshold, d.prefix_margin))
 
     @cached_property
     def closed_edges(self) -> DataFrame:
@@ -188,7 +195,7 @@ class AdData:
         ])).alias("_s")).select(*keys, "_s._which", "_s._v")
         ranks = value_ranks(stacked, [*keys, "_which"], "_v").select(
             *keys, "_which", "_v", (avg_rank_col(F.col("_below"), F.col("_eq")) / F.col("_total")).alias("_pct")
-        )
+        ).checkpoint()
         df = frame
         for k in KEYWORD_LISTS:
             c = f"{k}_count"

@@ -27,6 +27,17 @@ def near_dup_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AdData(spark, tables_dir).pairs
 
 
+def near_dup_pairs_approx(spark: SparkSession, tables_dir: str, tables: int = 30, seed: int = 17) -> DataFrame:
+    """Near-duplicate pairs from MinHash candidates, each verified by its exact similarity.
+
+    Faster on very large tasks than the exact prefix-filtered join; may miss a small share
+    of pairs (candidates are found with probability 1 - (1 - Jaccard)^tables).
+    """
+    data = AdData(spark, tables_dir)
+    cand = neardup.minhash_candidates(data.weights, tables, seed)
+    return neardup.verify_pairs(cand, data.weights, data.params.dedup.threshold)
+
+
 def ad_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per task ad: its duplicate list (itself and direct neighbours, file order) and kept flag.
 

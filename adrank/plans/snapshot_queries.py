@@ -12,6 +12,7 @@ from adrank.functions.text import (days_age as days_age_expr, normalize_descript
                                    text_length, years_experience as years_expr)
 from adrank.params import EXPECTED_ADS_PER_SEARCH_URL
 from adrank.plans.context import AdData
+from adrank.plans.reference_sql import with_lines
 from adrank.session import fresh_path
 from adrank.sources.snapshots import LINE_COLUMNS, clean_lines, union_formats, write_landed
 
@@ -132,3 +133,77 @@ def years_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest 'N years' figure of every described line (12 or more, or none, gives 0)."""
     lines = AdData(spark, tables_dir).lines.where(F.col("description").isNotNull())
     return lines.select("scraped_file", "row_idx", years_expr(normalize_description("description")).alias("years_exp_max"))
+
+
+# ---- DuckDB reference SQL (tests compare each query with it) ------------------------------
+
+UNION_SNAPSHOTS_SQL = with_lines("""
+SELECT task, scraped_file, row_idx, title, url, salary, date, company, description, raw_description, search_url, depth
+FROM lines""")
+
+SNAPSHOT_DATE_FILTER_SQL = with_lines("""
+SELECT task, scraped_file, row_idx, crawl_date, url FROM relevant""")
+
+LATEST_SNAPSHOT_SQL = with_lines("""
+SELECT r.task, r.scraped_file, any_value(r.crawl_date) AS crawl_date, count(*) AS lines
+FROM relevant r JOIN latest l ON r.task = l.task AND r.scraped_file = l.scraped_file
+GROUP BY r.task, r.scraped_file""")
+
+ADS_NOT_NULL_SQL = with_lines("""
+SELECT task, scraped_file, row_idx, url, title IS NOT NULL AS has_title FROM lines WHERE description IS NOT NULL""")
+
+URL_KEEP_LAST_SQL = with_lines("""
+SELECT task, url, scraped_file, row_idx, title, description FROM task_ads""")
+
+SNAPSHOT_HISTORY_SQL = with_lines("""
+SELECT l.task, l.scraped_file, any_value(l.crawl_date) AS crawl_date, count(*) AS lines,
+  CAST(coalesce(any_value(l.crawl_date) >= any_value(t.relevance_date), true) AS INTEGER) AS is_relevant
+FROM lines l LEFT JOIN tasks t ON l.task = t.task
+GROUP BY l.task, l.scraped_file""")
+
+DAYS_SINCE_LAST_SQL = with_lines("""
+SELECT r.task, any_value(r.crawl_date) AS crawl_date,
+  CAST(date_diff('day', any_value(r.crawl_date), DATE '2026-01-01') AS INTEGER) AS days
+FROM relevant r JOIN latest l ON r.task = l.task AND r.scraped_file = l.scraped_file
+GROUP BY r.task""")
+
+SNAPSHOT_PROGRESS_SQL = with_lines("""
+SELECT l.task, l.scraped_file, count(*) AS lines, CAST(500 * len(any_value(t.search_urls)) AS BIGINT) AS expected,
+  count(*) / (500.0 * len(any_value(t.search_urls))) AS progress
+FROM lines l
+JOIN (SELECT task, max(scraped_file) AS scraped_file FROM lines GROUP BY task) m
+  ON l.task = m.task AND l.scraped_file = m.scraped_file
+JOIN tasks t ON l.task = t.task
+GROUP BY l.task, l.scraped_file""")
+
+TEXT_NORMALIZE_SQL = with_lines("""
+SELECT scraped_file, row_idx, translate(lower(description), chr(10) || chr(9), '  ') AS description_norm,
+  CAST(length(translate(lower(description), chr(10) || chr(9), '  ')) AS INTEGER) AS description_length
+FROM lines WHERE description IS NOT NULL""")
+
+SALARY_PARSE_SQL = with_lines("""
+SELECT scraped_file, row_idx, salary,
+  CASE WHEN len(regexp_extract_all(replace(salary, ',', ''), '[0-9]+')) = 2 THEN
+    CAST(regexp_extract_all(replace(salary, ',', ''), '[0-9]+')[1] AS DOUBLE) * u END AS salary_low,
+  CASE WHEN len(regexp_extract_all(replace(salary, ',', ''), '[0-9]+')) = 2 THEN
+    CAST(regexp_extract_all(replace(salary, ',', ''), '[0-9]+')[2] AS DOUBLE) * u END AS salary_high
+FROM (SELECT *, (CASE WHEN contains(salary, 'year') THEN 1.0 ELSE 0.0 END)
+              + (CASE WHEN contains(salary, 'day') THEN 200.0 ELSE 0.0 END)
+              + (CASE WHEN contains(salary, 'hour') THEN 1600.0 ELSE 0.0 END) AS u FROM lines)""")
+
+DAYS_AGE_SQL = with_lines("""
+SELECT scraped_file, row_idx, date,
+  CASE WHEN len(regexp_extract_all(date, '[0-9]+')) = 1 THEN
+    CAST(trunc(CAST(regexp_extract_all(date, '[0-9]+')[1] AS DOUBLE) * u) AS INTEGER) END AS days_age
+FROM (SELECT *, (CASE WHEN contains(date, 'day') THEN 1.0 ELSE 0.0 END)
+              + (CASE WHEN contains(date, 'month') THEN 30.0 ELSE 0.0 END)
+              + (CASE WHEN contains(date, 'hour') THEN 0.04 ELSE 0.0 END) AS u FROM lines)""")
+
+YEARS_EXPERIENCE_SQL = with_lines(r"""
+SELECT scraped_file, row_idx,
+  CAST(CASE WHEN m IS NULL OR m >= 12 THEN 0 ELSE m END AS INTEGER) AS years_exp_max
+FROM (SELECT scraped_file, row_idx,
+        list_min(list_transform(regexp_extract_all(translate(lower(description), chr(10) || chr(9), '  '),
+          '([0-9]+)[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]*years', 1),
+          lambda x: TRY_CAST(x AS BIGINT))) AS m
+      FROM lines WHERE description IS NOT NULL)""")
