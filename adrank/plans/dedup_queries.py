@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from adrank.operators import neardup
 from adrank.operators.graph import components
+from adrank.params import ENGLISH_STOP_WORDS
 from adrank.plans.context import AdData
+from adrank.plans.reference_sql import with_lines
 from adrank.session import fresh_path
 
 
@@ -157,3 +159,105 @@ def dedup_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = out.join(count(df, name, cond), "task", "left")
     names = ["lines", "with_description", "url_unique", "near_deduped", "recent", "recent_unlabeled"]
     return out.select("task", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
+# ---- DuckDB reference SQL (tests compare each query with it) ------------------------------
+# Brute force: every pair of ads sharing a kept trigram is scored; no prefix filter.
+
+_STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+NEAR_DUP_CTE = r""",
+docs AS (
+  SELECT task, url, list_filter(regexp_extract_all(lower(description), '[\p{L}\p{N}_]{2,}'),
+                                lambda t: NOT list_contains(""" + _STOP_LIST + r""", t)) AS tok
+  FROM task_ads WHERE url IS NOT NULL
+),
+grams AS (
+  SELECT task, url, unnest(CASE WHEN len(tok) >= 3 THEN
+    list_transform(range(1, len(tok) - 1), lambda i: tok[i] || ' ' || tok[i + 1] || ' ' || tok[i + 2])
+    ELSE [] END) AS gram
+  FROM docs
+),
+postings AS (SELECT task, url, gram, count(*) AS tf FROM grams GROUP BY task, url, gram),
+ndocs AS (SELECT task, count(*) AS n FROM task_ads GROUP BY task),
+freq AS (
+  SELECT p.task, p.gram, count(*) AS df, any_value(d.n) AS n,
+    CAST(greatest(50, floor(0.02 * any_value(d.n))) AS BIGINT) AS cutoff
+  FROM postings p JOIN ndocs d ON p.task = d.task GROUP BY p.task, p.gram
+),
+raw AS (
+  SELECT p.task, p.url, p.gram, p.tf, p.tf * (ln((1.0 + f.n) / (1.0 + f.df)) + 1.0) AS r
+  FROM postings p JOIN freq f ON p.task = f.task AND p.gram = f.gram WHERE f.df <= f.cutoff
+),
+weights AS (
+  SELECT task, url, gram, tf, r / sqrt(sum(r * r) OVER (PARTITION BY task, url)) AS weight FROM raw
+),
+pairs AS (
+  SELECT a.task, a.url AS url_a, b.url AS url_b, sum(a.weight * b.weight) AS sim
+  FROM weights a JOIN weights b ON a.task = b.task AND a.gram = b.gram AND a.url < b.url
+  GROUP BY a.task, a.url, b.url HAVING sum(a.weight * b.weight) > 0.5
+),
+edges AS (
+  SELECT task, url_a AS src, url_b AS dst FROM pairs
+  UNION ALL SELECT task, url_b, url_a FROM pairs
+  UNION ALL SELECT task, url, url FROM task_ads WHERE url IS NOT NULL
+),
+ordered_edges AS (
+  SELECT e.task, e.src, e.dst, a.scraped_file, a.row_idx
+  FROM edges e JOIN task_ads a ON e.task = a.task AND e.dst = a.url
+),
+reps_last AS (
+  SELECT DISTINCT task, dst AS url FROM (
+    SELECT *, row_number() OVER (PARTITION BY task, src ORDER BY scraped_file DESC, row_idx DESC) AS rn
+    FROM ordered_edges) WHERE rn = 1
+),
+reps_first AS (
+  SELECT DISTINCT task, dst AS url FROM (
+    SELECT *, row_number() OVER (PARTITION BY task, src ORDER BY scraped_file, row_idx) AS rn
+    FROM ordered_edges) WHERE rn = 1
+),
+kept AS (
+  SELECT a.* FROM task_ads a
+  WHERE a.url IS NULL OR EXISTS (SELECT 1 FROM reps_last r WHERE r.task = a.task AND r.url = a.url)
+),
+recent AS (
+  SELECT k.* FROM kept k JOIN latest l ON k.task = l.task AND k.scraped_file = l.scraped_file
+),
+labelled AS (
+  SELECT DISTINCT e.task, e.src AS url FROM edges e
+  JOIN (SELECT DISTINCT task, url FROM ad_labels) l ON e.task = l.task AND e.dst = l.url
+),
+recent_unlabeled AS (
+  SELECT r.* FROM recent r
+  WHERE NOT EXISTS (SELECT 1 FROM labelled l WHERE l.task = r.task AND l.url = r.url)
+)
+"""
+
+
+def with_near_dups(body: str) -> str:
+    return with_lines(NEAR_DUP_CTE.lstrip() + "\n" + body).replace(")\n,\ndocs", "),\ndocs")
+
+
+TRIGRAM_DF_SQL = with_near_dups("SELECT task, gram, df, n, cutoff, df <= cutoff AS kept FROM freq")
+
+TFIDF_WEIGHTS_SQL = with_near_dups("SELECT task, url, gram, CAST(tf AS INTEGER) AS tf, weight FROM weights")
+
+NEAR_DUP_PAIRS_SQL = with_near_dups("SELECT task, url_a, url_b, sim FROM pairs")
+
+NEAR_DUP_KEEP_FIRST_SQL = with_near_dups("""
+SELECT a.task, a.url, a.scraped_file, a.row_idx FROM task_ads a
+WHERE a.url IS NULL OR EXISTS (SELECT 1 FROM reps_first r WHERE r.task = a.task AND r.url = a.url)""")
+
+RECENT_ADS_SQL = with_near_dups("SELECT task, url, scraped_file, row_idx, title FROM recent")
+
+RECENT_UNLABELED_SQL = with_near_dups("SELECT task, url, scraped_file, row_idx, title FROM recent_unlabeled")
+
+DEDUP_FUNNEL_SQL = with_near_dups("""
+SELECT t.task,
+  (SELECT count(*) FROM relevant x WHERE x.task = t.task) AS lines,
+  (SELECT count(*) FROM relevant x WHERE x.task = t.task AND x.description IS NOT NULL) AS with_description,
+  (SELECT count(*) FROM task_ads x WHERE x.task = t.task) AS url_unique,
+  (SELECT count(*) FROM kept x WHERE x.task = t.task) AS near_deduped,
+  (SELECT count(*) FROM recent x WHERE x.task = t.task) AS recent,
+  (SELECT count(*) FROM recent_unlabeled x WHERE x.task = t.task) AS recent_unlabeled
+FROM (SELECT DISTINCT task FROM relevant) t""")

@@ -84,3 +84,33 @@ def ordered_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = with_split(training_rows(data), data.params.model.test_share)
     return rows.select("task", "url", F.col("label_order").cast("bigint").alias("label_order"),
                        F.col("n_task").cast("bigint").alias("n_task"), "is_test")
+
+
+# ---- DuckDB reference SQL (tests compare each query with it) ------------------------------
+
+_VALID = r"""(label IN ('y', 'n') OR coalesce(regexp_full_match(label, '[0-9]+(\.[0-9]+)?')
+   AND TRY_CAST(label AS DOUBLE) BETWEEN 0 AND 1, false))"""
+_VALUE = f"""CASE WHEN label = 'y' THEN 1.0 WHEN label = 'n' THEN 0.0
+  WHEN {_VALID} THEN TRY_CAST(label AS DOUBLE) END"""
+
+LABELS_LATEST_SQL = """
+SELECT task, url, line_no, label, timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY task, url ORDER BY line_no DESC) AS rn FROM ad_labels)
+WHERE rn = 1"""
+
+LABEL_VALUES_SQL = f"""
+SELECT line_no, task, url, label, coalesce({_VALID}, false) AS valid, {_VALUE} AS label_value FROM ad_labels"""
+
+LABEL_STATS_SQL = f"""
+SELECT task, count(*) AS total,
+  avg(CASE WHEN label = 'n' THEN 1.0 ELSE 0.0 END) AS share_n,
+  avg(CASE WHEN label = 'y' THEN 1.0 ELSE 0.0 END) AS share_y,
+  1.0 - avg(CASE WHEN label = 'n' THEN 1.0 ELSE 0.0 END) - avg(CASE WHEN label = 'y' THEN 1.0 ELSE 0.0 END)
+    AS share_partial
+FROM ({LABELS_LATEST_SQL}) GROUP BY task"""
+
+LABEL_LOG_COMPACT_SQL = f"""
+SELECT task, url, line_no, label, {_VALUE} AS label_value, CAST(timestamp AS TIMESTAMP) AS labeled_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY task, url ORDER BY line_no DESC) AS rn
+  FROM ad_labels WHERE {_VALID})
+WHERE rn = 1"""
