@@ -31,6 +31,17 @@ def r2(df: DataFrame, keys: list[str], y: str = "y", p: str = "p") -> DataFrame:
     return agg.select(*keys, "n_test", value.alias("r2"))
 
 
+def pearson(x: str, y: str) -> F.Column:
+    """Pearson correlation as an aggregate; null (not an error) when either side is constant."""
+    n = F.count(x)
+    sx, sy = F.sum(x), F.sum(y)
+    cov = F.sum(F.col(x) * F.col(y)) - sx * sy / n
+    vx = F.sum(F.col(x) * F.col(x)) - sx * sx / n
+    vy = F.sum(F.col(y) * F.col(y)) - sy * sy / n
+    den = F.sqrt(vx * vy)
+    return F.when(den > 0, F.try_divide(cov, den))
+
+
 def with_ranks(df: DataFrame, keys: list[str], y: str = "y", p: str = "p") -> DataFrame:
     """Add ``_ry`` and ``_rp``: average ranks of y and p within the group."""
     df = average_rank(df, keys, y, "_ry")
@@ -42,12 +53,12 @@ def spearman(df: DataFrame, keys: list[str], y: str = "y", p: str = "p", ranked:
     r = ranked if ranked is not None else with_ranks(df, keys, y, p)
     agg = r.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_test"),
-        F.corr("_ry", "_rp").alias("_c"),
+        pearson("_ry", "_rp").alias("_c"),
         F.count_if(F.col(p).isNull()).alias("_np"),
         F.min(y).alias("_ylo"), F.max(y).alias("_yhi"), F.min(p).alias("_plo"), F.max(p).alias("_phi"),
     )
     ok = (F.col("_np") == 0) & (F.col("_ylo") < F.col("_yhi")) & (F.col("_plo") < F.col("_phi"))
-    return agg.select(*keys, "n_test", F.when(ok & ~F.isnan("_c"), F.col("_c")).alias("spearman"))
+    return agg.select(*keys, "n_test", F.when(ok, F.col("_c")).alias("spearman"))
 
 
 def _binary(y: str) -> list:
