@@ -29,8 +29,15 @@ DOC = ["task", "url"]
 
 
 def trigram_postings(ads: DataFrame, stop_words, params: DedupParams = DedupParams()) -> DataFrame:
-    """(task, url, gram, tf): term counts of each ad's word n-grams."""
-    toks = ads.where(F.col("url").isNotNull()).select(*DOC, tokens("description", stop_words).alias("_tok"))
+    """(task, url, gram, tf): term counts of each ad's word n-grams.
+
+    Tokens are lower-cased runs of two or more word characters; stop words are removed with
+    Spark ML's ``StopWordsRemover`` (a hash-set lookup) before the n-grams are formed.
+    """
+    from pyspark.ml.feature import StopWordsRemover
+
+    raw = ads.where(F.col("url").isNotNull()).select(*DOC, tokens("description", ()).alias("_raw"))
+    toks = StopWordsRemover(inputCol="_raw", outputCol="_tok", stopWords=list(stop_words), caseSensitive=True).transform(raw)
     grams = with_ngrams(toks, "_tok", "_grams", params.ngram).select(*DOC, F.explode("_grams").alias("gram"))
     return grams.groupBy(*DOC, "gram").agg(F.count(F.lit(1)).cast("int").alias("tf"))
 
@@ -49,20 +56,36 @@ def gram_frequencies(postings: DataFrame, counts: DataFrame, params: DedupParams
     )
 
 
-def tfidf_weights(postings: DataFrame, freqs: DataFrame) -> DataFrame:
-    """(task, url, gram, tf, df, weight): smooth-idf TF-IDF, L2-normalised per ad over kept grams."""
+def tfidf_weights(postings: DataFrame, freqs: DataFrame, threshold: float = 0.5, margin: float = 1e-9) -> DataFrame:
+    """(task, url, gram, tf, df, weight, in_prefix): smooth-idf TF-IDF, L2-normalised per ad over
+    kept grams, and whether the gram belongs to the ad's prefix for ``threshold``.
+
+    The norm and the prefix both come from windows over one ad's grams (one shuffle by ad;
+    an ad's gram list is bounded by its text). A gram is in the prefix when the suffix norm
+    from it to the end of the ad's (df, gram) order still exceeds the threshold.
+    """
     kept = freqs.where("kept").select("task", "gram", "df", "n")
     raw = postings.join(kept, ["task", "gram"]).withColumn(
         "_raw", F.col("tf") * (F.log((F.col("n") + 1.0) / (F.col("df") + 1.0)) + 1.0)
     )
-    norm = raw.groupBy(*DOC).agg(F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
-    return raw.join(norm, DOC).select(
-        *DOC, "gram", "tf", "df", (F.col("_raw") / F.col("_norm")).alias("weight")
+    doc = Window.partitionBy(*DOC)
+    suffix = doc.orderBy(F.col("df").desc(), F.col("gram").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sq = F.col("_raw") * F.col("_raw")
+    out = raw.withColumn("_norm2", F.sum(sq).over(doc)).withColumn("_suffix2", F.sum(sq).over(suffix))
+    return out.select(
+        *DOC, "gram", "tf", "df",
+        (F.col("_raw") / F.sqrt("_norm2")).alias("weight"),
+        (F.col("_suffix2") / F.col("_norm2") > threshold * threshold - margin).alias("in_prefix"),
     )
 
 
-def prefix_postings(weights: DataFrame, threshold: float, margin: float) -> DataFrame:
-    """Grams of each ad whose suffix norm (gram and all later grams, by (df, gram)) exceeds the threshold."""
+def prefix_postings(weights: DataFrame, threshold: float, margin: float, prefix_ready: bool = False) -> DataFrame:
+    """Grams of each ad whose suffix norm (gram and all later grams, by (df, gram)) exceeds the threshold.
+
+    ``prefix_ready``: the weights carry ``in_prefix`` computed for this threshold.
+    """
+    if prefix_ready:
+        return weights.where("in_prefix").select(*DOC, "gram")
     w = (
         Window.partitionBy(*DOC)
         .orderBy(F.col("df").desc(), F.col("gram").desc())
@@ -72,9 +95,9 @@ def prefix_postings(weights: DataFrame, threshold: float, margin: float) -> Data
     return suffix.where(F.col("_suffix_sq") > threshold * threshold - margin).select(*DOC, "gram")
 
 
-def candidate_pairs(weights: DataFrame, threshold: float, margin: float) -> DataFrame:
+def candidate_pairs(weights: DataFrame, threshold: float, margin: float, prefix_ready: bool = False) -> DataFrame:
     """(task, url_a, url_b) with url_a < url_b sharing at least one prefix gram."""
-    pre = prefix_postings(weights, threshold, margin)
+    pre = prefix_postings(weights, threshold, margin, prefix_ready)
     a = pre.select("task", "gram", F.col("url").alias("url_a"))
     b = pre.select("task", "gram", F.col("url").alias("url_b"))
     return a.join(b, ["task", "gram"]).where(F.col("url_a") < F.col("url_b")).select("task", "url_a", "url_b").distinct()
@@ -97,12 +120,12 @@ def verify_pairs(cand: DataFrame, weights: DataFrame, threshold: float, band: fl
 
 
 def similar_pairs(weights: DataFrame, threshold: float = 0.5, margin: float = 1e-9,
-                  band: float | None = None) -> DataFrame:
+                  band: float | None = None, prefix_ready: bool = False) -> DataFrame:
     """(task, url_a, url_b, sim): every pair of ads of one task with cosine > threshold.
 
     With ``band``, only pairs with threshold < sim < threshold + band.
     """
-    return verify_pairs(candidate_pairs(weights, threshold, margin), weights, threshold, band)
+    return verify_pairs(candidate_pairs(weights, threshold, margin, prefix_ready), weights, threshold, band)
 
 
 def minhash_candidates(weights: DataFrame, tables: int = 30, seed: int = 17, features: int = 1 << 22) -> DataFrame:

@@ -41,7 +41,7 @@ class AdData:
         self.params = params or RankParams()
         self.stop_words = stop_words if stop_words is not None else english_stop_words()
 
-    def _stored(self, df: DataFrame) -> DataFrame:
+    def stored(self, df: DataFrame) -> DataFrame:
         """Materialise a frame that several later steps read: checkpointed into the shared
         checkpoint folder, which also cuts its lineage."""
         shared_dir(self.spark)
@@ -106,7 +106,11 @@ class AdData:
     def task_ads(self) -> DataFrame:
         """Per task, the last relevant line with a description of every url, in file order."""
         rel = self.relevant(self.lines_with_copies).where(F.col("description").isNotNull())
-        return self._stored(keep_last(rel, ["task", "url"], FILE_ORDER, AD_COLUMNS))
+        ads = keep_last(rel, ["task", "url"], FILE_ORDER, AD_COLUMNS)
+        # Spread the ads over all shuffle partitions before the text work (tokenising is CPU
+        # heavy, and adaptive execution would otherwise merge small partitions into few).
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self.stored(ads.repartition(parts, "task", "url"))
 
     @cached_property
     def ad_counts(self) -> DataFrame:
@@ -114,7 +118,8 @@ class AdData:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return neardup.trigram_postings(self.task_ads, self.stop_words, self.params.dedup)
+        # Read twice (frequencies and weights); deterministic, so a lost block recomputes the same.
+        return neardup.trigram_postings(self.task_ads, self.stop_words, self.params.dedup).persist()
 
     @cached_property
     def gram_frequencies(self) -> DataFrame:
@@ -122,12 +127,13 @@ class AdData:
 
     @cached_property
     def weights(self) -> DataFrame:
-        return self._stored(neardup.tfidf_weights(self.postings, self.gram_frequencies))
+        d = self.params.dedup
+        return self.stored(neardup.tfidf_weights(self.postings, self.gram_frequencies, d.threshold, d.prefix_margin))
 
     @cached_property
     def pairs(self) -> DataFrame:
         d = self.params.dedup
-        return self._stored(neardup.similar_pairs(self.weights, d.threshold, d.prefix_margin))
+        return self.stored(neardup.similar_pairs(self.weights, d.threshold, d.prefix_margin, prefix_ready=True))
 
     @cached_property
     def closed_edges(self) -> DataFrame:
@@ -228,4 +234,4 @@ class AdData:
 
     @cached_property
     def recent_features(self) -> DataFrame:
-        return self.features(self.recent_unlabeled)
+        return self.stored(self.features(self.recent_unlabeled))

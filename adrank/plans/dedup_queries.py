@@ -83,7 +83,8 @@ def near_dup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similarity_band(spark: SparkSession, tables_dir: str, thr: float = 0.5, band: float = 0.1) -> DataFrame:
     """Pairs with thr < sim < thr + band, with both descriptions, to judge the threshold."""
     data = AdData(spark, tables_dir)
-    pairs = neardup.similar_pairs(data.weights, thr, data.params.dedup.prefix_margin, band=band)
+    d = data.params.dedup
+    pairs = neardup.similar_pairs(data.weights, thr, d.prefix_margin, band=band, prefix_ready=(thr == d.threshold))
     texts = data.task_ads.select("task", "url", "description")
     return (
         pairs.join(texts.select("task", F.col("url").alias("url_a"), F.col("description").alias("description_a")), ["task", "url_a"])

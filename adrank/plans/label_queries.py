@@ -62,7 +62,8 @@ def training_rows(data: AdData) -> DataFrame:
     ads = data.task_ads.where(F.col("title").isNotNull()).select(
         "task", "url", "scraped_file", "row_idx", "title", "description", "salary", "date")
     rows = deduped_labels(data).join(ads, ["task", "url"])
-    return position_within(rows, ["task"], "line_no", "label_order").withColumnRenamed("label_order_n", "n_task")
+    numbered = position_within(rows, ["task"], "line_no", "label_order").withColumnRenamed("label_order_n", "n_task")
+    return data.stored(numbered)
 
 
 def train_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from adrank.session import fresh_path
 from adrank.sources.snapshots import is_header
 from adrank.sources.tables import read_table
 from adrank.streaming.snapshot_stream import SNAPSHOT_SCHEMA
-from adrank.streaming.store import VersionedTable, stream_source
+from adrank.streaming.store import VersionedTable, reader as _reader, stream_source
 
 
 def merge_counts(table: VersionedTable, expected: DataFrame):
@@ -37,7 +37,8 @@ def merge_counts(table: VersionedTable, expected: DataFrame):
 
 
 def crawl_progress_stream(spark: SparkSession, tables_dir: str, source: str | None = None,
-                          table_path: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                          table_path: str | None = None, checkpoint: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the snapshot stream into per-file live line counts and return the final counts."""
     source = source or stream_source(tables_dir, "ad_snapshots")
     base = fresh_path(spark, "crawl-progress")
@@ -45,7 +46,7 @@ def crawl_progress_stream(spark: SparkSession, tables_dir: str, source: str | No
     checkpoint = checkpoint or f"{base}/checkpoint"
     expected = read_table(spark, tables_dir, "search_tasks").select(
         "task", (F.size("search_urls") * EXPECTED_ADS_PER_SEARCH_URL).cast("bigint").alias("expected"))
-    stream = spark.readStream.schema(SNAPSHOT_SCHEMA).parquet(source)
+    stream = _reader(spark, SNAPSHOT_SCHEMA, max_files_per_trigger).parquet(source)
     lines = stream.where(~is_header(stream)).select("task", "scraped_file", "row_idx") \
         .dropDuplicates(["scraped_file", "row_idx"])
     counts = lines.groupBy("task", "scraped_file").count()

@@ -17,7 +17,7 @@ from adrank.functions.text import crawl_date
 from adrank.operators.keep_last import keep_last
 from adrank.session import fresh_path
 from adrank.sources.snapshots import is_header
-from adrank.streaming.store import VersionedTable, stream_source
+from adrank.streaming.store import VersionedTable, reader as _reader, stream_source
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("task", T.StringType()), T.StructField("scraped_file", T.StringType()),
@@ -73,13 +73,14 @@ def stored_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def snapshot_stream_ingest(spark: SparkSession, tables_dir: str, source: str | None = None,
-                           table_path: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                           table_path: str | None = None, checkpoint: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the snapshot stream into the stored latest-line table and return that table."""
     source = source or stream_source(tables_dir, "ad_snapshots")
     base = fresh_path(spark, "snapshot-stream")
     table_path = table_path or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    q = start_snapshot_stream(spark, source, table_path, checkpoint)
+    q = start_snapshot_stream(spark, source, table_path, checkpoint, max_files_per_trigger)
     q.awaitTermination()
     return stored_table(spark, table_path).select(
         "task", "url", "scraped_file", "row_idx", "crawl_date", "title", "salary", "date", "company",
