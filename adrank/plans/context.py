@@ -74,6 +74,15 @@ class AdData:
     def line_ranks(self) -> DataFrame:
         return self.ranked_lines.select(*LINE_KEY, "scrape_order_rank")
 
+    def line_ranks_for(self, frame: DataFrame) -> DataFrame:
+        """Scrape-order ranks of the lines in the files ``frame`` refers to.
+
+        The rank is relative to a whole file, so only the referenced files are read and ranked
+        (for the recent ads that is mostly each task's newest file), not every file."""
+        files = frame.select("scraped_file").distinct()
+        lines = self.lines.join(files, "scraped_file", "left_semi")
+        return scrape_order_rank(lines).select(*LINE_KEY, "scrape_order_rank")
+
     # ---- tasks -----------------------------------------------------------------------
     @cached_property
     def tasks(self) -> DataFrame:
@@ -99,7 +108,7 @@ class AdData:
         """(task, scraped_file, crawl_date, lines): each task's newest relevant snapshot."""
         rel = self.relevant(self.file_lines)
         pick = F.max_by(F.struct("scraped_file", "crawl_date", "lines"), "scraped_file")
-        return rel.groupBy("task").agg(pick.alias("_f")).select("task", "_f.scraped_file", "_f.crawl_date", "_f.lines")
+        return self.stored(rel.groupBy("task").agg(pick.alias("_f")).select("task", "_f.scraped_file", "_f.crawl_date", "_f.lines"))
 
     # ---- url-unique ads and near duplicates --------------------------------------------
     @cached_property
@@ -167,7 +176,7 @@ class AdData:
 
     @cached_property
     def labels_compact(self) -> DataFrame:
-        return label_src.compact_valid(self.label_log)
+        return self.stored(label_src.compact_valid(self.label_log))
 
     @cached_property
     def labelled_through_duplicates(self) -> DataFrame:
@@ -177,7 +186,7 @@ class AdData:
 
     @cached_property
     def recent_unlabeled(self) -> DataFrame:
-        return self.recent.join(self.labelled_through_duplicates, ["task", "url"], "left_anti")
+        return self.stored(self.recent.join(self.labelled_through_duplicates, ["task", "url"], "left_anti"))
 
     # ---- features --------------------------------------------------------------------
     def with_keyword_counts(self, frame: DataFrame, hits: bool = False) -> DataFrame:
@@ -230,7 +239,7 @@ class AdData:
         df = self.with_numeric_features(frame)
         df = self.with_keyword_counts(df, hits=hits)
         df = self.with_keyword_score(df, ["task"])
-        return df.join(self.line_ranks, LINE_KEY, "left")
+        return df.join(self.line_ranks_for(frame), LINE_KEY, "left")
 
     @cached_property
     def recent_features(self) -> DataFrame:

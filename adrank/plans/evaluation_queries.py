@@ -22,7 +22,7 @@ def evaluation_frame(data: AdData) -> DataFrame:
     rows = with_split(training_rows(data), mp.test_share).where(F.col("n_task") >= mp.min_training_rows)
     rows = data.with_keyword_score(data.with_keyword_counts(rows), ["task"])
     # Several metrics read these rows: materialise once (checkpoint cuts the long lineage).
-    return data.stored(rows.join(data.line_ranks, LINE_KEY, "left"))
+    return data.stored(rows.join(data.line_ranks_for(rows), LINE_KEY, "left"))
 
 
 def keyword_test_rows(data: AdData) -> DataFrame:
