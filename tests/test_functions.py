@@ -81,3 +81,13 @@ def test_labels(spark, label, valid, value, kind):
     assert one(spark, label_valid, label) is valid
     assert one(spark, label_value, label) == value
     assert one(spark, label_kind, label) == kind
+
+
+def test_detail_rendering(spark):
+    from adrank.plans.feature_queries import _render
+
+    df = spark.createDataFrame([(11200000.0, 0.5, 0.0, 3, ["a", "b"], [])],
+                               "big double, half double, zero double, n int, l array<string>, e array<string>")
+    row = df.select(*[_render(df, c).alias(c) for c in df.columns]).first()
+    assert row["big"] == "11200000.0" and row["half"] == "0.5" and row["zero"] is None
+    assert row["n"] == "3" and row["l"] == "[a, b]" and row["e"] is None
