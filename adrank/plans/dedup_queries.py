@@ -40,6 +40,26 @@ def near_dup_pairs_approx(spark: SparkSession, tables_dir: str, tables: int = 30
     return neardup.verify_pairs(cand, data.weights, data.params.dedup.threshold)
 
 
+def company_duplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per task and advertiser: url-unique ads, their share of the task, and near-duplicate pairs
+    inside the advertiser's own ads, to spot agencies that flood a search with boilerplate."""
+    data = AdData(spark, tables_dir)
+    ads = data.task_ads.select("task", "url", "company")
+    per = ads.groupBy("task", "company").agg(F.count(F.lit(1)).alias("ads"))
+    total = ads.groupBy("task").agg(F.count(F.lit(1)).alias("_n"))
+    a = ads.select("task", F.col("url").alias("url_a"), F.col("company").alias("_ca"))
+    b = ads.select("task", F.col("url").alias("url_b"), F.col("company").alias("_cb"))
+    inside = data.pairs.join(a, ["task", "url_a"]).join(b, ["task", "url_b"]) \
+        .where(F.col("_ca").eqNullSafe(F.col("_cb"))) \
+        .groupBy("task", F.col("_ca").alias("company")).agg(F.count(F.lit(1)).alias("dup_pairs"))
+    return (
+        per.join(total, "task")
+        .join(inside, ["task", "company"], "left")
+        .select("task", "company", "ads", (F.col("ads") / F.col("_n")).alias("share"),
+                F.coalesce("dup_pairs", F.lit(0)).cast("bigint").alias("dup_pairs"))
+    )
+
+
 def ad_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per task ad: its duplicate list (itself and direct neighbours, file order) and kept flag.
 
@@ -262,3 +282,13 @@ SELECT t.task,
   (SELECT count(*) FROM recent x WHERE x.task = t.task) AS recent,
   (SELECT count(*) FROM recent_unlabeled x WHERE x.task = t.task) AS recent_unlabeled
 FROM (SELECT DISTINCT task FROM relevant) t""")
+
+COMPANY_DUPLICATION_SQL = with_near_dups("""
+SELECT a.task, a.company, count(*) AS ads, count(*) / any_value(n.n) AS share,
+  (SELECT count(*) FROM pairs p
+     JOIN task_ads x ON p.task = x.task AND p.url_a = x.url
+     JOIN task_ads y ON p.task = y.task AND p.url_b = y.url
+   WHERE p.task = a.task AND x.company IS NOT DISTINCT FROM a.company
+     AND y.company IS NOT DISTINCT FROM a.company) AS dup_pairs
+FROM task_ads a JOIN ndocs n ON a.task = n.task
+GROUP BY a.task, a.company""")
