@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adrank.functions.labels import label_valid, label_value, wall_clock_utc
 from adrank.operators.keep_last import keep_last

@@ -6,7 +6,6 @@ import itertools
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from adrank.operators import neardup
 from adrank.params import english_stop_words
