@@ -50,3 +50,16 @@ def label_kind(c) -> Column:
 def wall_clock_utc(c) -> Column:
     """A 'YYYY-MM-DD HH:MM:SS[.ffffff]' text read as a UTC timestamp (session time zone UTC)."""
     return F.try_to_timestamp(_col(c))
+
+
+# Choices of the labelling page mapped to stored labels: 'no' -> 'n', 'yes' -> 'y', 'so-so' -> '0.3'.
+CHOICE_LABELS = {"no": "n", "yes": "y", "so-so": "0.3"}
+
+
+def choice_label(c) -> Column:
+    """The stored label of a labelling-page choice; any other text (a typed number) is kept."""
+    c = _col(c)
+    out = c
+    for choice, label in CHOICE_LABELS.items():
+        out = F.when(c == choice, F.lit(label)).otherwise(out)
+    return out

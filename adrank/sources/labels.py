@@ -36,3 +36,16 @@ def compact_valid(log: DataFrame) -> DataFrame:
         wall_clock_utc("timestamp").alias("labeled_at"),
     )
     return keep_last(valid, ["task", "url"], ["line_no"], ["line_no", "label", "label_value", "labeled_at"])
+
+
+def append_labels(new: DataFrame, log_path: str, now=None) -> None:
+    """Append labelling decisions (task, url, label, line_no) to the label log with the time.
+
+    The log is append-only; readers compact it (last line per ad). ``timestamp`` is written
+    as 'YYYY-MM-DD HH:MM:SS[.ffffff]' wall-clock UTC text, as the log stores it.
+    """
+    from pyspark.sql import functions as F
+
+    ts = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    text = F.regexp_replace(F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"), r"\.000000$", "")
+    new.select("line_no", "task", "url", "label", text.alias("timestamp")).write.mode("append").parquet(log_path)

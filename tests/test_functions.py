@@ -91,3 +91,26 @@ def test_detail_rendering(spark):
     row = df.select(*[_render(df, c).alias(c) for c in df.columns]).first()
     assert row["big"] == "11200000.0" and row["half"] == "0.5" and row["zero"] is None
     assert row["n"] == "3" and row["l"] == "[a, b]" and row["e"] is None
+
+
+def test_choice_labels(spark):
+    from adrank.functions.labels import choice_label
+
+    assert [one(spark, choice_label, c) for c in ["no", "yes", "so-so", "0.7"]] == ["n", "y", "0.3", "0.7"]
+
+
+def test_append_then_compact(spark):
+    import tempfile
+
+    from adrank.sources.labels import append_labels, compact_valid
+
+    path = tempfile.mkdtemp(prefix="labels-") + "/log"
+    first = spark.createDataFrame([(0, "t", "u1", "y"), (1, "t", "u2", "n")], "line_no long, task string, url string, label string")
+    again = spark.createDataFrame([(2, "t", "u1", "0.3")], "line_no long, task string, url string, label string")
+    append_labels(first, path, now="2025-01-02 03:04:05")
+    append_labels(again, path, now="2025-01-02 03:04:06.5")
+    log = spark.read.parquet(path)
+    assert sorted(r["timestamp"] for r in log.collect()) == ["2025-01-02 03:04:05", "2025-01-02 03:04:05",
+                                                              "2025-01-02 03:04:06.500000"]
+    got = {r["url"]: r["label_value"] for r in compact_valid(log).collect()}
+    assert got == {"u1": 0.3, "u2": 0.0}
