@@ -12,27 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.operators.keep_last import keep_last
 from adrank.params import EXPECTED_ADS_PER_SEARCH_URL
 from adrank.session import fresh_path
 from adrank.sources.snapshots import is_header
 from adrank.sources.tables import read_table
 from adrank.streaming.snapshot_stream import SNAPSHOT_SCHEMA
-from adrank.streaming.store import VersionedTable, reader as _reader, stream_source
+from adrank.streaming.store import MergeLog, reader as _reader, stream_source
 
 
-def merge_counts(table: VersionedTable, expected: DataFrame):
+def merge_counts(table: MergeLog, expected: DataFrame):
     def run(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
             return
-        upd = batch.select("task", "scraped_file", F.col("count").alias("lines"), F.lit(batch_id).alias("_batch"))
-        old = table.latest_before(batch_id)
-        rows = upd if old is None else old.select("task", "scraped_file", "lines", "_batch").unionByName(upd)
-        # Counts from the state store are cumulative: the latest batch's count wins.
-        merged = keep_last(rows, ["task", "scraped_file"], ["_batch"], ["lines", "_batch"])
-        out = merged.join(expected, "task", "left").select(
-            "task", "scraped_file", "lines", "expected", (F.col("lines") / F.col("expected")).alias("progress"), "_batch")
-        table.commit(out, batch_id)
+        # Counts from the state store are cumulative: the latest batch's count of a file wins.
+        upd = batch.join(expected, "task", "left").select(
+            "task", "scraped_file", F.col("count").alias("lines"), "expected",
+            (F.col("count") / F.col("expected")).alias("progress"), F.lit(batch_id).alias("_batch"))
+        table.append(upd, batch_id)
     return run
 
 
@@ -50,11 +46,11 @@ def crawl_progress_stream(spark: SparkSession, tables_dir: str, source: str | No
     lines = stream.where(~is_header(stream)).select("task", "scraped_file", "row_idx") \
         .dropDuplicates(["scraped_file", "row_idx"])
     counts = lines.groupBy("task", "scraped_file").count()
-    table = VersionedTable(spark, table_path)
+    table = MergeLog(spark, table_path, ["task", "scraped_file"], ["_batch"], ["lines", "expected", "progress", "_batch"])
     q = counts.writeStream.outputMode("update").foreachBatch(merge_counts(table, expected)) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-    final = table.latest()
+    final = table.view()
     if final is None:
         return spark.createDataFrame([], "task string, scraped_file string, lines bigint, expected bigint, progress double")
     return final.select("task", "scraped_file", "lines", "expected", "progress")

@@ -17,7 +17,7 @@ from adrank.functions.text import crawl_date
 from adrank.operators.keep_last import keep_last
 from adrank.session import fresh_path
 from adrank.sources.snapshots import is_header
-from adrank.streaming.store import VersionedTable, stream_source
+from adrank.streaming.store import MergeLog, stream_source
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("task", T.StringType()), T.StructField("scraped_file", T.StringType()),
@@ -39,15 +39,15 @@ def _winners(df: DataFrame) -> DataFrame:
     return keep_last(lines, ["task", "url"], ["scraped_file", "row_idx"], STORED_COLUMNS)
 
 
-def merge_batch(table: VersionedTable):
+def snapshot_log(spark: SparkSession, table_path: str) -> MergeLog:
+    return MergeLog(spark, table_path, ["task", "url"], ["scraped_file", "row_idx"], STORED_COLUMNS)
+
+
+def merge_batch(table: MergeLog):
     def run(batch: DataFrame, batch_id: int) -> None:
         if table.committed(batch_id):
             return  # replayed batch: already merged
-        new = _winners(batch)
-        old = table.latest_before(batch_id)
-        merged = new if old is None else keep_last(old.unionByName(new), ["task", "url"], ["scraped_file", "row_idx"],
-                                                   STORED_COLUMNS)
-        table.commit(merged, batch_id)
+        table.append(_winners(batch), batch_id)
     return run
 
 
@@ -57,14 +57,14 @@ def start_snapshot_stream(spark: SparkSession, source: str, table_path: str, che
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(merge_batch(VersionedTable(spark, table_path))) \
+    writer = stream.writeStream.foreachBatch(merge_batch(snapshot_log(spark, table_path))) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def stored_table(spark: SparkSession, table_path: str) -> DataFrame:
-    df = VersionedTable(spark, table_path).latest()
+    df = snapshot_log(spark, table_path).view()
     if df is None:
         return spark.createDataFrame([], T.StructType(
             [T.StructField("task", T.StringType()), T.StructField("url", T.StringType())]

@@ -57,3 +57,41 @@ def test_crawl_progress_counts_lines_once(spark, sf01):
     a = {(r["task"], r["scraped_file"]): r["lines"] for r in got.collect()}
     b = {(r["task"], r["scraped_file"]): r["lines"] for r in want.collect()}
     assert a == b
+
+
+def test_snapshot_stream_resumes_from_checkpoint(spark, sf01):
+    raw = spark.read.parquet(f"{sf01}/ad_snapshots.parquet")
+    src = tempfile.mkdtemp(prefix="snap-resume-")
+    state = tempfile.mkdtemp(prefix="snap-state-")
+    chunks = raw.randomSplit([1.0] * 4, seed=11)
+    for i, chunk in enumerate(chunks[:2]):
+        chunk.write.parquet(os.path.join(src, f"chunk{i}"))
+    kw = dict(source=os.path.join(src, "*"), table_path=f"{state}/table", checkpoint=f"{state}/ckpt",
+              max_files_per_trigger=1)
+    snapshot_stream_ingest(spark, sf01, **kw)
+    # Stop, more files land, start again from the same checkpoint.
+    for i, chunk in enumerate(chunks[2:], start=2):
+        chunk.write.parquet(os.path.join(src, f"chunk{i}"))
+    got = snapshot_stream_ingest(spark, sf01, **kw)
+    lines = raw.where(~(F.coalesce((F.col("url") == "url") & (F.col("title") == "title"), F.lit(False))))
+    lines = lines.where(F.col("url").isNotNull() & F.col("description").isNotNull())
+    want = keep_last(lines, ["task", "url"], ["scraped_file", "row_idx"], ["scraped_file", "row_idx"])
+    a = {(r["task"], r["url"]): (r["scraped_file"], r["row_idx"]) for r in got.collect()}
+    b = {(r["task"], r["url"]): (r["scraped_file"], r["row_idx"]) for r in want.collect()}
+    assert a == b
+
+
+def test_merge_log_compacts_and_skips_replays(spark):
+    from adrank.streaming.store import MergeLog
+
+    path = tempfile.mkdtemp(prefix="mergelog-") + "/t"
+    log = MergeLog(spark, path, ["k"], ["o"], ["o", "v"], compact_every=2)
+    batches = [[("a", 1, "x"), ("b", 5, "y")], [("a", 3, "z")], [("b", 2, "old"), ("c", 1, "w")], [("a", 2, "late")]]
+    for i, rows in enumerate(batches):
+        if log.committed(i):
+            continue
+        log.append(spark.createDataFrame(rows, "k string, o int, v string"), i)
+    assert log.committed(1) and not log.committed(7)
+    got = {r["k"]: (r["o"], r["v"]) for r in log.view().collect()}
+    assert got == {"a": (3, "z"), "b": (5, "y"), "c": (1, "w")}
+    assert os.path.isdir(os.path.join(path, "base"))
