@@ -148,9 +148,15 @@ def read_snapshot_csv(spark: SparkSession, paths: list[str], task: str) -> DataF
 
 
 def write_landed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Land cleaned lines as Parquet partitioned by task and crawl day."""
+    """Land cleaned lines as Parquet partitioned by task and crawl day.
+
+    Range-partitioning on (task, crawl_date, file order) gives each writer a contiguous slice:
+    few folders per writer (few files), and a day holding a large share of the lines is split
+    across several writers instead of landing on one.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartition("task", "crawl_date")
+        df.repartitionByRange(parts, "task", "crawl_date", "scraped_file", "row_idx")
         .write.mode(mode)
         .partitionBy("task", "crawl_date")
         .parquet(path)
