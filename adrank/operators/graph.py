@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.session import shared_dir
+from adrank.session import reliable_checkpoint
 
 
 def components(edges: DataFrame, group: list[str], max_rounds: int = 10_000) -> DataFrame:
@@ -19,21 +19,19 @@ def components(edges: DataFrame, group: list[str], max_rounds: int = 10_000) ->
 
     ``edges`` holds (group..., a, b) undirected edges; nodes without edges are not returned.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    und = edges.select(*group, "a", "b").unionByName(
+    und = reliable_checkpoint(edges.select(*group, "a", "b").unionByName(
         edges.select(*group, F.col("b").alias("a"), F.col("a").alias("b"))
-    ).distinct().checkpoint()
-    labels = und.groupBy(*group, "a").agg(F.min("b").alias("_mb")).select(
+    ).distinct())
+    labels = reliable_checkpoint(und.groupBy(*group, "a").agg(F.min("b").alias("_mb")).select(
         *group, F.col("a").alias("node"), F.least("_mb", "a").alias("component")
-    ).checkpoint()
+    ))
     for _ in range(max_rounds):
         spread = und.join(labels.select(*group, F.col("node").alias("b"), F.col("component").alias("_nb")), [*group, "b"])
         spread = spread.groupBy(*group, F.col("a").alias("node")).agg(F.min("_nb").alias("_best"))
-        new = labels.join(spread, [*group, "node"], "left").select(
+        new = reliable_checkpoint(labels.join(spread, [*group, "node"], "left").select(
             *group, "node", F.least("component", F.coalesce("_best", "component")).alias("component"),
             (F.coalesce(F.col("_best") < F.col("component"), F.lit(False))).alias("_changed"),
-        ).checkpoint()
+        ))
         changed = new.where("_changed").limit(1).count()
         labels = new.drop("_changed")
         if changed == 0:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.session import shared_dir
+from adrank.session import reliable_checkpoint
 
 
 def _partitions(df: DataFrame) -> int:
@@ -29,13 +29,11 @@ def prefix_totals(df: DataFrame, keys: list[str], order: str, weight: str | None
     the local running sums and the per-partition totals see the same partition ids even when
     a task is re-run on another executor.
     """
-    shared_dir(df.sparkSession)
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    ranged = (
+    ranged = reliable_checkpoint(
         df.withColumn("_w", w)
         .repartitionByRange(_partitions(df), *[F.col(k) for k in keys], F.col(order))
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
     )
     local_w = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(local_w), F.lit(0)))

@@ -20,7 +20,7 @@ from adrank.operators import neardup
 from adrank.operators.keep_last import keep_last
 from adrank.operators.ranks import value_ranks, avg_rank_col
 from adrank.params import KEYWORD_LISTS, RankParams, english_stop_words
-from adrank.session import shared_dir
+from adrank.session import reliable_checkpoint
 from adrank.sources import labels as label_src
 from adrank.sources.snapshots import LINE_KEY, clean_lines, scrape_order_rank, with_crawl_date
 from adrank.sources.tables import read_table, small_side
@@ -44,8 +44,7 @@ class AdData:
     def stored(self, df: DataFrame) -> DataFrame:
         """Materialise a frame that several later steps read: checkpointed into the shared
         checkpoint folder, which also cuts its lineage."""
-        shared_dir(self.spark)
-        return df.checkpoint()
+        return reliable_checkpoint(df)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -210,7 +209,8 @@ class AdData:
         ])).alias("_s")).select(*keys, "_s._which", "_s._v")
         ranks = value_ranks(stacked, [*keys, "_which"], "_v").select(
             *keys, "_which", "_v", (avg_rank_col(F.col("_below"), F.col("_eq")) / F.col("_total")).alias("_pct")
-        ).checkpoint()
+        )
+        ranks = reliable_checkpoint(ranks)
         df = frame
         for k in KEYWORD_LISTS:
             c = f"{k}_count"

@@ -59,3 +59,19 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` into the shared checkpoint folder, computing it only once.
+
+    A reliable checkpoint writes its files in a second job; without a cached copy that job
+    would compute the whole plan again. The frame is cached for the duration of the write
+    and released after, and the result reads from the checkpoint files (lineage cut).
+    """
+    from pyspark import StorageLevel
+
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
