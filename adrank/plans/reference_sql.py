@@ -32,6 +32,30 @@ task_ads AS (
 ),
 latest AS (
   SELECT task, max(scraped_file) AS scraped_file FROM relevant GROUP BY task
+),
+file_flags AS (
+  SELECT scraped_file, bool_or(depth IS NOT NULL) AS has_depth, bool_or(search_url IS NOT NULL) AS has_search
+  FROM lines GROUP BY scraped_file
+),
+depth_ranks AS (
+  SELECT scraped_file, depth,
+    (count(*) OVER (PARTITION BY scraped_file) - row_number() OVER (PARTITION BY scraped_file ORDER BY depth) + 1.0)
+      / count(*) OVER (PARTITION BY scraped_file) AS r
+  FROM (SELECT DISTINCT scraped_file, depth FROM lines WHERE depth IS NOT NULL)
+),
+position_ranks AS (
+  SELECT l.scraped_file, l.row_idx,
+    row_number() OVER (PARTITION BY l.scraped_file, g ORDER BY l.row_idx DESC) * 1.0
+      / count(*) OVER (PARTITION BY l.scraped_file, g) AS r
+  FROM (SELECT l.*, CASE WHEN f.has_search THEN l.search_url ELSE '' END AS g
+        FROM lines l JOIN file_flags f ON l.scraped_file = f.scraped_file WHERE NOT f.has_depth) l
+  WHERE g IS NOT NULL
+),
+ranked_lines AS (
+  SELECT l.*, CASE WHEN f.has_depth THEN d.r ELSE p.r END AS scrape_order_rank
+  FROM lines l JOIN file_flags f ON l.scraped_file = f.scraped_file
+  LEFT JOIN depth_ranks d ON l.scraped_file = d.scraped_file AND l.depth = d.depth
+  LEFT JOIN position_ranks p ON l.scraped_file = p.scraped_file AND l.row_idx = p.row_idx
 )
 """
 

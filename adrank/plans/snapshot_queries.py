@@ -207,3 +207,8 @@ FROM (SELECT scraped_file, row_idx,
           '([0-9]+)[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]*years', 1),
           lambda x: TRY_CAST(x AS BIGINT))) AS m
       FROM lines WHERE description IS NOT NULL)""")
+
+SNAPSHOT_INGEST_SQL = with_lines("""
+SELECT task, scraped_file, row_idx, title, url, salary, date, company, description, raw_description, search_url, depth,
+  crawl_date, scrape_order_rank
+FROM ranked_lines""")
