@@ -291,3 +291,40 @@ SELECT a.task, a.company, count(*) AS ads, count(*) / any_value(n.n) AS share,
      AND y.company IS NOT DISTINCT FROM a.company) AS dup_pairs
 FROM task_ads a JOIN ndocs n ON a.task = n.task
 GROUP BY a.task, a.company""")
+
+AD_DEDUP_SQL = with_near_dups("""
+SELECT a.task, a.url, a.scraped_file, a.row_idx,
+  coalesce((SELECT list(o.dst ORDER BY o.scraped_file, o.row_idx) FROM ordered_edges o
+            WHERE o.task = a.task AND o.src = a.url), [a.url]) AS duplicates,
+  (a.url IS NULL OR EXISTS (SELECT 1 FROM reps_last r WHERE r.task = a.task AND r.url = a.url)) AS kept
+FROM task_ads a""")
+
+RECENT_WITH_DUPLICATES_SQL = with_near_dups("""
+SELECT l.task, l.scraped_file, l.row_idx, l.url,
+  (SELECT list(o.dst ORDER BY o.scraped_file, o.row_idx) FROM ordered_edges o
+   WHERE o.task = l.task AND o.src = l.url AND o.dst <> l.url) AS duplicates
+FROM lines l JOIN latest t ON l.task = t.task AND l.scraped_file = t.scraped_file""")
+
+SIMILARITY_BAND_SQL = with_near_dups("""
+SELECT p.task, p.url_a, p.url_b, p.sim, a.description AS description_a, b.description AS description_b
+FROM pairs p
+JOIN task_ads a ON p.task = a.task AND p.url_a = a.url
+JOIN task_ads b ON p.task = b.task AND p.url_b = b.url
+WHERE p.sim < 0.6""")
+
+
+def _closest_labeled_sql() -> str:
+    from adrank.plans.label_queries import LABEL_LOG_COMPACT_SQL
+
+    return with_near_dups(f"""
+SELECT task, url, dup_url, sim, dup_label_value FROM (
+  SELECT r.task, r.url, e.dup_url, e.sim, l.label_value AS dup_label_value,
+    row_number() OVER (PARTITION BY r.task, r.url ORDER BY e.sim DESC, e.dup_url) AS rn
+  FROM recent r
+  JOIN (SELECT task, url_a AS url, url_b AS dup_url, sim FROM pairs
+        UNION ALL SELECT task, url_b, url_a, sim FROM pairs) e ON r.task = e.task AND r.url = e.url
+  JOIN ({LABEL_LOG_COMPACT_SQL}) l ON l.task = e.task AND l.url = e.dup_url)
+WHERE rn = 1""")
+
+
+CLOSEST_LABELED_DUPLICATE_SQL = _closest_labeled_sql()
