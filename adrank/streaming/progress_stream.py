@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.params import EXPECTED_ADS_PER_SEARCH_URL
+from adrank.plans.reference_sql import with_lines
 from adrank.session import fresh_path
 from adrank.sources.snapshots import is_header
 from adrank.sources.tables import read_table
@@ -54,3 +55,11 @@ def crawl_progress_stream(spark: SparkSession, tables_dir: str, source: str | No
     if final is None:
         return spark.createDataFrame([], "task string, scraped_file string, lines bigint, expected bigint, progress double")
     return final.select("task", "scraped_file", "lines", "expected", "progress")
+
+
+CRAWL_PROGRESS_STREAM_SQL = with_lines("""
+SELECT l.task, l.scraped_file, count(*) AS lines,
+  CAST(500 * len(any_value(s.search_urls)) AS BIGINT) AS expected,
+  count(*) / (500.0 * len(any_value(s.search_urls))) AS progress
+FROM lines l LEFT JOIN search_tasks s ON l.task = s.task
+GROUP BY l.task, l.scraped_file""")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from adrank.functions.text import crawl_date
 from adrank.operators.keep_last import keep_last
+from adrank.plans.reference_sql import with_lines
 from adrank.session import fresh_path
 from adrank.sources.snapshots import is_header
 from adrank.streaming.store import MergeLog, stream_source
@@ -85,3 +86,12 @@ def snapshot_stream_ingest(spark: SparkSession, tables_dir: str, source: str | N
     return stored_table(spark, table_path).select(
         "task", "url", "scraped_file", "row_idx", "crawl_date", "title", "salary", "date", "company",
         "description", "search_url", "depth")
+
+
+# ---- DuckDB reference SQL: the drained table equals the batch keep-last ----------------------
+
+SNAPSHOT_STREAM_INGEST_SQL = with_lines("""
+SELECT task, url, scraped_file, row_idx, crawl_date, title, salary, date, company, description, search_url, depth
+FROM (SELECT *, row_number() OVER (PARTITION BY task, url ORDER BY scraped_file DESC, row_idx DESC) AS rn
+      FROM lines WHERE url IS NOT NULL AND description IS NOT NULL)
+WHERE rn = 1""")
