@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -328,3 +330,15 @@ WHERE rn = 1""")
 
 
 CLOSEST_LABELED_DUPLICATE_SQL = _closest_labeled_sql()
+
+NEAR_DUP_COMPONENTS_SQL = with_near_dups("""
+, und AS (SELECT task, url_a AS a, url_b AS b FROM pairs UNION SELECT task, url_b, url_a FROM pairs),
+reach(task, node, other) AS (
+  SELECT task, a, b FROM und
+  UNION
+  SELECT r.task, r.node, u.b FROM reach r JOIN und u ON r.task = u.task AND r.other = u.a
+),
+comp AS (SELECT task, node, least(node, min(other)) AS component FROM reach GROUP BY task, node)
+SELECT task, node AS url, component, count(*) OVER (PARTITION BY task, component) AS size FROM comp
+""").replace("WITH lines AS", "WITH RECURSIVE lines AS", 1)
+NEAR_DUP_COMPONENTS_SQL = re.sub(r"\)\s*,\s*und AS", "),\nund AS", NEAR_DUP_COMPONENTS_SQL, count=1)
