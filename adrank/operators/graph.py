@@ -1,9 +1,10 @@
-"""Connected components by repeated label spreading.
+"""Connected components by alternating star operations.
 
-Every node starts with its own id as label; each round a node takes the smallest label
-among itself and its neighbours, until no label changes. The number of rounds is the
-graph's diameter. Lineage is cut with ``checkpoint()`` into the shared checkpoint folder so
-long loops neither grow the plan nor depend on lost executors.
+Edges are rewired until every component is a star around its smallest node. A large star
+connects each node's larger neighbours to its smallest one, a small star connects a node's
+smaller neighbours among each other; both keep components apart and whole. The number of rounds
+grows with the logarithm of the component's size, not with the length of its longest chain. Each
+round is written to the shared folder, which keeps the plan short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -11,29 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.session import reliable_checkpoint
+from adrank.session import fresh_path
 
 
-def components(edges: DataFrame, group: list[str], max_rounds: int = 10_000) -> DataFrame:
+def components(edges: DataFrame, group: list[str]) -> DataFrame:
     """(group..., node, component): component = smallest node id reachable within the group.
 
-    ``edges`` holds (group..., a, b) undirected edges; nodes without edges are not returned.
+    ``edges`` holds (group..., a, b) undirected edges; nodes without edges are not returned, and
+    an edge from a node to itself makes the node a component of its own.
     """
-    und = reliable_checkpoint(edges.select(*group, "a", "b").unionByName(
-        edges.select(*group, F.col("b").alias("a"), F.col("a").alias("b"))
-    ).distinct())
-    labels = reliable_checkpoint(und.groupBy(*group, "a").agg(F.min("b").alias("_mb")).select(
-        *group, F.col("a").alias("node"), F.least("_mb", "a").alias("component")
-    ))
-    for _ in range(max_rounds):
-        spread = und.join(labels.select(*group, F.col("node").alias("b"), F.col("component").alias("_nb")), [*group, "b"])
-        spread = spread.groupBy(*group, F.col("a").alias("node")).agg(F.min("_nb").alias("_best"))
-        new = reliable_checkpoint(labels.join(spread, [*group, "node"], "left").select(
-            *group, "node", F.least("component", F.coalesce("_best", "component")).alias("component"),
-            (F.coalesce(F.col("_best") < F.col("component"), F.lit(False))).alias("_changed"),
-        ))
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
+    def stored(df: DataFrame) -> DataFrame:
+        path = fresh_path(df.sparkSession, "stars")
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def summary(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+    def smallest(pairs: DataFrame) -> DataFrame:
+        """(group..., a, least): the smallest of each node and its neighbours ``b``."""
+        return pairs.groupBy(*group, "a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+
+    big, small = F.greatest("a", "b"), F.least("a", "b")
+    stars = stored(edges.select(*group, big.alias("a"), small.alias("b")).distinct())  # b: the smaller end
+    before = summary(stars)
+    while True:
+        both = stars.unionByName(stars.select(*group, F.col("b").alias("a"), F.col("a").alias("b")))
+        large = both.where("b >= a").join(smallest(both), [*group, "a"]).select(*group, F.col("b").alias("a"), F.col("least").alias("b"))
+        large = stored(large.unionByName(stars.where("a = b")).distinct())
+        hubs = smallest(large)
+        through = large.join(hubs, [*group, "a"]).select(*group, F.col("b").alias("a"), F.col("least").alias("b"))
+        stars = stored(through.unionByName(hubs.withColumnRenamed("least", "b")).distinct())
+        after = summary(stars)
+        if after == before:
             break
-    return labels
+        before = after
+    return smallest(stars.unionByName(stars.select(*group, F.col("b").alias("a"), "b"))).select(
+        *group, F.col("a").alias("node"), F.col("least").alias("component"))
