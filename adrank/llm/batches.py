@@ -35,6 +35,16 @@ def map_slices(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], pa.
     return df.mapInArrow(run, schema)
 
 
+def keep_rows(df: DataFrame, start: Callable[[], Callable[[str], bool]], text: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text passes, with all their columns; ``start`` runs once per task and returns the test."""
+
+    def begin():
+        passes = start()
+        return lambda batch: batch.filter(pa.array([passes(t) for t in texts_of(batch, text)], pa.bool_()))
+
+    return map_slices(df, begin, df.schema)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the shared folder and read back from there."""
     path = fresh_path(df.sparkSession, name)

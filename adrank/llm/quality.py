@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adrank.llm.batches import map_slices, record, table, texts_of
+from adrank.llm.batches import keep_rows, map_slices, record, table, texts_of
 
 # Words end at ASCII blanks only. str.split() would also cut at Unicode blanks and control characters.
 ASCII_BLANKS = re.compile("[\x20\x09-\x0d]+")
@@ -137,6 +137,27 @@ SCORED = {
 }
 
 
+def judged(text: str, references, rules: QualityRules) -> tuple:
+    """The values of ``SCORED`` for one text."""
+    words = words_of(text)
+    known = {w: i for i, w in enumerate(dict.fromkeys(words))}
+    numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    n, counts = len(words), counts_of(text, words, numbers, len(known))
+    failed = n < rules.min_words or 100 * counts[3] > rules.max_repeated_pct * n
+    by_class = by_word = None
+    if references and len(text) >= rules.class_min_chars:
+        own = class_counts(text)
+        by_class = min(distance(own, classes) for classes, _, _ in references)
+    if references and n >= rules.word_min_words:
+        often, by_word = np.append(np.bincount(numbers), 0), 1.0
+        for _, bins, common in references:
+            own = often[[known.get(w, -1) for w in bins] + [-1]].astype(float)
+            own[-1] = n - own.sum()
+            by_word = min(by_word, distance(own, common))
+    strays = (by_class or 0) > rules.class_max_distance or (by_word or 0) > rules.word_max_distance
+    return n, *counts, failed, not failed and not strays, by_class, by_word
+
+
 def quality_verdicts(docs: DataFrame, references, rules: QualityRules = QualityRules()) -> DataFrame:
     """Counts, distances to the nearest reference and the verdict for every row of ``docs`` (doc_id, text).
 
@@ -145,25 +166,7 @@ def quality_verdicts(docs: DataFrame, references, rules: QualityRules = QualityR
     """
     def start():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = []
-            for text in texts_of(batch, 1):
-                words = words_of(text)
-                known = {w: i for i, w in enumerate(dict.fromkeys(words))}
-                numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                n, counts = len(words), counts_of(text, words, numbers, len(known))
-                failed = n < rules.min_words or 100 * counts[3] > rules.max_repeated_pct * n
-                by_class = by_word = None
-                if references and len(text) >= rules.class_min_chars:
-                    own = class_counts(text)
-                    by_class = min(distance(own, classes) for classes, _, _ in references)
-                if references and n >= rules.word_min_words:
-                    often, by_word = np.append(np.bincount(numbers), 0), 1.0
-                    for _, bins, common in references:
-                        own = often[[known.get(w, -1) for w in bins] + [-1]].astype(float)
-                        own[-1] = n - own.sum()
-                        by_word = min(by_word, distance(own, common))
-                strays = (by_class or 0) > rules.class_max_distance or (by_word or 0) > rules.word_max_distance
-                rows.append((n, *counts, failed, not failed and not strays, by_class, by_word))
+            rows = [judged(text, references, rules) for text in texts_of(batch, 1)]
             return record({"doc_id": batch.column(0)} | dict(zip(SCORED, map(pa.array, zip(*rows), SCORED.values()))))
 
         return step
@@ -173,6 +176,12 @@ def quality_verdicts(docs: DataFrame, references, rules: QualityRules = QualityR
         "base_failed boolean, kept boolean, class_distance double, word_distance double"))
 
 
+def of_good_quality(docs: DataFrame, references, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    kept = list(SCORED).index("kept")
+    return keep_rows(docs, lambda: lambda text: judged(text, references, rules)[kept])
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and the verdict for every document, against references made from all documents."""
     docs = table(spark, tables_dir, "documents", "doc_id", "text", "lang")

@@ -9,8 +9,10 @@ one say. Its posterior labels then train a linear classifier over terms, which s
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.llm.batches import map_slices, record, table, texts_of
+from adrank.llm.batches import keep_rows, map_slices, record, table, texts_of
 
 #: Insults that start the lexicon.
 SEED_LEXICON = tuple("""
@@ -27,6 +29,8 @@ SEED_LEXICON = tuple("""
 """.split())
 #: Patterns that vote: shouting, masked letters, rows of exclamation marks.
 PATTERNS = (re.compile(r"(?:\b[A-Z]{3,}\b\W+){4}"), re.compile(r"\b[A-Za-z]\*{2,}"), re.compile(r"!{3,}"))
+THRESHOLD = 0.3  # scores from here on count as toxic
+CORRELATED = 0.2  # beyond chance
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -42,34 +46,41 @@ class ToxicityModel:
 class FitLimits:
     sample_rows: int = 20_000  # labelled rows that the model is fitted on, at most
     min_rows: int = 4  # of the sample that hold a term
-    min_lift: float = 5.0  # of a term's rate in toxic texts over that in others
+    min_lift: float = 60.0  # of a term's rate in toxic texts over that in others
     voters: int = 300
 
 
 def term_ids(word: str) -> tuple[int, ...]:
     """Numbers of the terms in a word: itself, and its first four and five letters."""
-    return tuple(zlib.crc32(t.encode()) for t in {word, *(f"{word[:n]}-" for n in (4, 5) if len(word) > n)})
+    data = word.encode()
+    return (zlib.crc32(data), *[zlib.crc32(word[:n].encode(), 1) for n in (4, 5) if len(word) > n])
 
 
 def words_in(text: str) -> set[str]:
     return set(WORD.findall(text.lower()))
 
 
-def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """P(toxic) per row of ``votes`` (rows x voters, fired or not) by expectation-maximisation from ``start``."""
+def label_posteriors(votes: np.ndarray, silent: np.ndarray, start: np.ndarray, balance: float, rounds: int = 30) -> np.ndarray:
+    """P(toxic) per row of ``votes`` (rows x voters, fired or not) by expectation-maximisation from ``start``.
+
+    A voter that does not fire abstains: toxic texts of one language hold no terms of another. Only
+    the silence of all lexicon voters tells something: ``silent`` is one more voter. ``balance`` is the share of toxic texts.
+    """
     p = start.astype(float)
+    votes = np.column_stack([votes, silent])
     for _ in range(rounds):
-        mass = np.array([1 - p.sum() / len(p), p.sum() / len(p)]).clip(1e-6)
-        rate = np.array([((1 - p) @ votes + 0.1) / ((1 - p).sum() + 1), (p @ votes + 0.1) / (p.sum() + 1)]).clip(1e-6, 1 - 1e-6)
-        # What voters have in common beyond the class makes them share their say.
-        rest = votes - np.outer(p, rate[1]) - np.outer(1 - p, rate[0])
+        clean = 1 - p
+        rate = np.array([(clean @ votes + 0.01) / (clean.sum() + 1), (p @ votes + 0.01) / (p.sum() + 1)]).clip(1e-6, 1)
+        # Voters that fire on the same text share their say by what they have in common beyond the class.
+        rest = votes - np.outer(p, rate[1]) - np.outer(clean, rate[0])
         spread = np.sqrt((rest**2).sum(0)).clip(1e-9)
-        say = 1 / np.abs(rest.T @ rest / np.outer(spread, spread)).clip(0, 1).sum(0).clip(1)
-        log = np.log(mass) + (votes * say) @ np.log(rate).T + ((1 - votes) * say) @ np.log(1 - rate).T
-        new = 1 / (1 + np.exp((log[:, 0] - log[:, 1]).clip(-30, 30)))
+        together = np.abs(rest.T @ rest / np.outer(spread, spread))
+        say = votes / (votes @ np.where(together > CORRELATED, together, 0)).clip(1)
+        odds = np.log(balance / (1 - balance)) + say @ np.log(rate[1] / rate[0])
+        new = 1 / (1 + np.exp(-odds.clip(-30, 30)))
         if np.abs(new - p).max() < 1e-4:
             break
-        p = new
+        p = new.clip(1e-9, 1 - 1e-9)
     return p
 
 
@@ -107,10 +118,15 @@ def fit(docs: DataFrame, labels: DataFrame, limits: FitLimits = FitLimits()) ->
 
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").select("text", "toxic")
     seen = map_slices(rows, start, "toxic int, terms binary, patterns int").toArrow()
-    toxic = seen.column("toxic").to_numpy() > 0
+    sets = [np.frombuffer(t, np.uint32) for t in seen.column("terms").to_pylist()]
+    patterns = seen.column("patterns").to_numpy()[:, None] >> np.arange(len(PATTERNS)) & 1
+    return fit_sample(sets, patterns, seen.column("toxic").to_numpy() > 0, limits)
+
+
+def fit_sample(sets: list[np.ndarray], patterns: np.ndarray, toxic: np.ndarray, limits: FitLimits) -> ToxicityModel:
+    """Fit on term numbers and fired patterns per text; the labels choose the terms that vote."""
     if not toxic.any():
         return ToxicityModel({}, -30.0)
-    sets = [np.frombuffer(t, np.uint32) for t in seen.column("terms").to_pylist()]
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     terms, column = np.unique(np.concatenate(sets), return_inverse=True)
     all_, bad = np.bincount(column, minlength=len(terms)), np.bincount(column, toxic[owner], len(terms))
@@ -125,35 +141,46 @@ def fit(docs: DataFrame, labels: DataFrame, limits: FitLimits = FitLimits()) ->
     n = min(len(chosen), limits.voters)
     votes = np.zeros((len(sets), n + len(PATTERNS)))
     votes[owner[column < n], column[column < n]] = 1
-    votes[:, n:] = seen.column("patterns").to_numpy()[:, None] >> np.arange(len(PATTERNS)) & 1
-    posterior = label_posteriors(votes, np.where(votes[:, :n].any(1), 0.9, 0.01))
+    votes[:, n:], silent = patterns, ~votes[:, :n].any(1)
+    posterior = label_posteriors(votes, silent, np.where(silent, 0.01, 0.9), min(0.5, toxic.mean()))
     weights, bias = logistic_fit(owner, column, posterior, len(chosen))
     return ToxicityModel(dict(zip(terms[chosen].tolist(), weights.tolist())), bias)
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, *keys: str) -> DataFrame:
-    """``keys`` and ``score`` (0 to 1) per row of ``docs`` (text); null counts as empty and gets the bias alone."""
+def scorer(model: ToxicityModel) -> Callable[[str], float]:
+    """A function that scores one text from 0 to 1. It remembers the terms in up to 500,000 words."""
+    known: dict[str, tuple[int, ...]] = {}  # most words hold none of the model's terms
+
+    def score(text: str) -> float:
+        words = words_in(text)
+        new = words.difference(known)
+        if len(known) + len(new) > 500_000:
+            known.clear()
+            new = words
+        for word in new:
+            known[word] = tuple(t for t in term_ids(word) if t in model.weights)
+        terms = {t for found in filter(None, map(known.__getitem__, words)) for t in found}
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, sum(map(model.weights.__getitem__, terms)) + model.bias))))
+
+    return score
+
+
+def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(doc_id, score) per row of ``docs`` (doc_id, text); a null text counts as empty and gets the bias alone."""
     def start():
-        known: dict[str, tuple[int, ...]] = {}
+        score = scorer(model)
+        return lambda batch: record({"doc_id": batch.column(0), "score": pa.array(map(score, texts_of(batch, 1)), pa.float64())})
 
-        def terms_of(word: str) -> tuple[int, ...]:
-            if (found := known.get(word)) is None:
-                if len(known) >= 500_000:
-                    known.clear()
-                found = known[word] = tuple(t for t in term_ids(word) if t in model.weights)
-            return found
+    return map_slices(docs.select("doc_id", "text"), start, "doc_id bigint, score double")
 
-        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            scores = []
-            for text in texts_of(batch, 0):
-                terms = {t for w in words_in(text) for t in terms_of(w)}
-                scores.append(1 / (1 + np.exp(-np.clip(sum(map(model.weights.__getitem__, terms)) + model.bias, -30, 30))))
-            return pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores, pa.float64())], [*keys, "score"])
 
-        return step
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    def start():
+        score = scorer(model)
+        return lambda text: score(text) < threshold
 
-    rows = docs.select("text", *keys)
-    return map_slices(rows, start, ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys) + ", score double")
+    return keep_rows(docs, start)
 
 
 def held_out_for_toxicity():
@@ -161,8 +188,13 @@ def held_out_for_toxicity():
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(True))
 
 
+def learned(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model fitted without held-out rows."""
+    return fit(docs, labels.where(~held_out_for_toxicity()))
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, from a model that never saw the labels of held-out ones."""
     docs, labels = table(spark, tables_dir, "documents", "doc_id", "text"), table(spark, tables_dir, "labels", "doc_id", "toxic")
-    scored = toxicity_scores(docs, fit(docs, labels.where(~held_out_for_toxicity())), "doc_id")
-    return scored.select("doc_id", held_out_for_toxicity().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    scored = toxicity_scores(docs, learned(docs, labels))
+    return scored.select("doc_id", held_out_for_toxicity().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
