@@ -6,15 +6,18 @@ stored stream tables) lives under the folder the cluster names in ``spark.checkp
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "adrank") -> SparkSession:
-    """A local session configured like the cluster profile (UTC, AQE, no UI)."""
+def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "adrank",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session configured like the cluster profile (UTC, AQE, no UI).
+
+    ``checkpoint_dir`` holds checkpoints and stored tables; by default a new folder for this session.
+    """
     parts = shuffle_partitions or cores
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -27,6 +30,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", checkpoint_dir or tempfile.mkdtemp(prefix="adrank-"))
         .config("spark.driver.memory", "8g")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
@@ -36,29 +40,22 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and stored tables.
+    """The folder for checkpoints and stored tables that the session names in ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (local runs and tests)
-    a fresh folder under the system temp folder is made and registered.
+    All executors must share it, so none is made up here: without the setting this raises ValueError.
     """
     sc = spark.sparkContext
-    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if current:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="adrank-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else local
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for a stored table or stream checkpoint."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def reliable_checkpoint(df):
