@@ -31,6 +31,7 @@ def map_slices(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], pa.
                 out = step(batch.slice(at, ROWS))
                 if out is not None and out.num_rows:
                     yield out
+        pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
 
     return df.mapInArrow(run, schema)
 

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, StructType
 
 from adrank.llm.batches import map_slices, record, table, texts_of
 
@@ -49,7 +50,7 @@ class RankArrayBpe:
     ``remembered`` bounds the encodings kept of words, and of pieces between blanks.
     """
 
-    def __init__(self, vocabulary: str, remembered: int = 400_000):
+    def __init__(self, vocabulary: str, remembered: int = 150_000):
         spec = json.loads(vocabulary)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in merges]
@@ -218,21 +219,20 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, text: str = "text")
 
         return step
 
-    from pyspark.sql.types import BinaryType, StructType
     return map_slices(kept, start, StructType([*kept.schema.fields]).add("ids", BinaryType()))
 
 
-def round_trip_digests(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
-    """Per row of ``encode_documents``: number of ids, digest of the ids, digest of the text decoded from them."""
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(open(vocabulary_file, encoding="utf-8").read())
+def round_trip_digests(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+    """Encode and decode every row of ``docs`` (doc_id, text): number of ids, digests of the ids and of the decoded text."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(open(vocabulary_file, encoding="utf-8").read())
 
     def start():
         bpe = RankArrayBpe(vocabulary.value)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids = batch.column("ids").to_pylist()
+            ids = bpe.encode(texts_of(batch, 1))
             return record({
-                "doc_id": batch.column("doc_id"),
+                "doc_id": batch.column(0),
                 "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
                 "ids_sha256": [hashlib.sha256(i).hexdigest() for i in ids],
                 "decoded_sha256": [hashlib.sha256(bpe.decode(i).encode()).hexdigest() for i in ids],
@@ -240,11 +240,10 @@ def round_trip_digests(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
 
         return step
 
-    return map_slices(encoded.select("doc_id", "ids"), start, ENCODED)
+    return map_slices(docs.select("doc_id", "text"), start, ENCODED)
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the 50k byte-level vocabulary, decode it again, and return digests of both."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = encode_documents(table(spark, tables_dir, "documents", "doc_id", "text"), path)
-    return round_trip_digests(encoded, path)
+    return round_trip_digests(table(spark, tables_dir, "documents", "doc_id", "text"), path)

@@ -139,7 +139,7 @@ def copy_groups(store: RowStore) -> DataFrame:
     rows = store.rows().select(PART, F.col("_fingerprint").alias("fingerprint"))
     owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // PER_OWNER))
     inside = rows.groupBy(PART, "fingerprint").agg(F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
-    shared = shared_fingerprints(answers(messages(rows, owners)), owners)
+    shared = shared_fingerprints(answers(messages(rows, owners)).repartition(owners, PART), owners)
     keys = shared.unionByName(inside).withColumnRenamed("fingerprint", "_fingerprint")
     suspects = store.write_matching(keys, "_fingerprint", "left_semi", "suspects")
     text = F.encode(F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " "), "UTF-8").alias("text")

@@ -127,12 +127,14 @@ def fit_sample(sets: list[np.ndarray], patterns: np.ndarray, toxic: np.ndarray,
     """Fit on term numbers and fired patterns per text; the labels choose the terms that vote."""
     if not toxic.any():
         return ToxicityModel({}, -30.0)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    terms, column = np.unique(np.concatenate(sets), return_inverse=True)
-    all_, bad = np.bincount(column, minlength=len(terms)), np.bincount(column, toxic[owner], len(terms))
-    lift = (bad + 0.1) / toxic.sum() / ((all_ - bad + 0.1) / max(1, (~toxic).sum()))
-    seeds = np.isin(terms, [zlib.crc32(w.encode()) for w in SEED_LEXICON])
-    chosen = np.flatnonzero(((bad >= limits.min_rows) & (lift >= limits.min_lift)) | (seeds & (all_ > 0)))
+    found, bad = np.unique(np.concatenate([s for s, t in zip(sets, toxic) if t]), return_counts=True)
+    seeds = np.isin(found, [zlib.crc32(w.encode()) for w in SEED_LEXICON])
+    terms, bad = found[(bad >= limits.min_rows) | seeds], bad[(bad >= limits.min_rows) | seeds]
+    seeds = np.isin(terms, found[seeds])
+    held = [s[terms[np.searchsorted(terms, s).clip(max=len(terms) - 1)] == s] for s in sets] if len(terms) else [s[:0] for s in sets]
+    owner, column = np.repeat(np.arange(len(sets)), [len(s) for s in held]), np.searchsorted(terms, np.concatenate(held))
+    lift = (bad + 0.1) / toxic.sum() / ((np.bincount(column, minlength=len(terms)) - bad + 0.1) / max(1, (~toxic).sum()))
+    chosen = np.flatnonzero((lift >= limits.min_lift) & (bad >= limits.min_rows) | seeds)
     chosen = chosen[np.argsort(-(bad[chosen] * np.log(lift[chosen])), kind="stable")]
     place = np.full(len(terms), -1)
     place[chosen] = np.arange(len(chosen))
@@ -148,13 +150,13 @@ def fit_sample(sets: list[np.ndarray], patterns: np.ndarray, toxic: np.ndarray,
 
 
 def scorer(model: ToxicityModel) -> Callable[[str], float]:
-    """A function that scores one text from 0 to 1. It remembers the terms in up to 500,000 words."""
+    """A function that scores one text from 0 to 1. It remembers the terms in up to 200,000 words."""
     known: dict[str, tuple[int, ...]] = {}  # most words hold none of the model's terms
 
     def score(text: str) -> float:
         words = words_in(text)
         new = words.difference(known)
-        if len(known) + len(new) > 500_000:
+        if len(known) + len(new) > 200_000:
             known.clear()
             new = words
         for word in new:
