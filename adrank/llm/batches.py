@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -25,12 +26,14 @@ def map_slices(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], pa.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # slices leave no reference cycles, and looking for some in large caches takes a tenth of the time
         step = start()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 out = step(batch.slice(at, ROWS))
                 if out is not None and out.num_rows:
                     yield out
+        gc.enable()
         pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
 
     return df.mapInArrow(run, schema)
