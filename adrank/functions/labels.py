@@ -48,8 +48,8 @@ def label_kind(c) -> Column:
 
 
 def wall_clock_utc(c) -> Column:
-    """A 'YYYY-MM-DD HH:MM:SS[.ffffff]' text read as a UTC timestamp (session time zone UTC)."""
-    return F.try_to_timestamp(_col(c))
+    """A 'YYYY-MM-DD HH:MM:SS[.ffffff]' text read as a UTC timestamp, in any session time zone."""
+    return F.try_to_timestamp(F.concat(_col(c), F.lit("+00:00")))
 
 
 # Choices of the labelling page mapped to stored labels: 'no' -> 'n', 'yes' -> 'y', 'so-so' -> '0.3'.

@@ -22,8 +22,11 @@ def _col(c) -> Column:
 
 
 def normalize_description(c) -> Column:
-    """Lower case, each newline and tab replaced by one blank."""
-    return F.translate(F.lower(_col(c)), "\n\t", "  ")
+    """Lower case letter by letter, each newline and tab replaced by one blank.
+
+    Two capitals are replaced first, as ``lower`` would make two characters or a final form of them.
+    """
+    return F.translate(F.lower(F.translate(_col(c), "\u0130\u03a3", "i\u03c3")), "\n\t", "  ")
 
 
 def text_length(c) -> Column:

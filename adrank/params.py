@@ -54,14 +54,12 @@ class ModelParams:
     test_share: float = 0.3
     min_df: int = 3
     max_ngram: int = 3
-    vocab_size: int = 2000
     max_iter: int = 10
     step_size: float = 0.1
     max_depth: int = 3
     rf_trees: int = 100
     seed: int = 7
-    early_stop_rounds: int = 200
-    max_boost_rounds: int = 30
+    max_boost_rounds: int = 100
     inner_valid_share: float = 0.3
 
 

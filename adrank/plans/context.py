@@ -23,7 +23,7 @@ from adrank.params import KEYWORD_LISTS, RankParams, english_stop_words
 from adrank.session import reliable_checkpoint
 from adrank.sources import labels as label_src
 from adrank.sources.snapshots import LINE_KEY, clean_lines, scrape_order_rank, with_crawl_date
-from adrank.sources.tables import read_table, small_side
+from adrank.sources.tables import read_table
 from adrank.sources.tasks import task_config
 
 FILE_ORDER = ["scraped_file", "row_idx"]
@@ -85,8 +85,8 @@ class AdData:
     # ---- tasks -----------------------------------------------------------------------
     @cached_property
     def tasks(self) -> DataFrame:
-        """Task config, broadcast when proven small (it is one row per user task)."""
-        return small_side(task_config(self.table("search_tasks")))
+        """Task config, one row per search task; Spark's own statistics decide how it is joined."""
+        return task_config(self.table("search_tasks"))
 
     def relevant(self, lines: DataFrame) -> DataFrame:
         """Lines of listed tasks dated on or after the task's relevance date."""

@@ -55,7 +55,8 @@ def company_duplication(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("task", F.col("_ca").alias("company")).agg(F.count(F.lit(1)).alias("dup_pairs"))
     return (
         per.join(total, "task")
-        .join(inside, ["task", "company"], "left")
+        .join(inside.withColumnsRenamed({"task": "_t", "company": "_c"}),
+              (F.col("task") == F.col("_t")) & F.col("company").eqNullSafe(F.col("_c")), "left")
         .select("task", "company", "ads", (F.col("ads") / F.col("_n")).alias("share"),
                 F.coalesce("dup_pairs", F.lit(0)).cast("bigint").alias("dup_pairs"))
     )

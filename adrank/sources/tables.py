@@ -3,14 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only when the side is proven small by a count; else leave the choice to AQE."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -114,3 +114,12 @@ def test_append_then_compact(spark):
                                                               "2025-01-02 03:04:06.500000"]
     got = {r["url"]: r["label_value"] for r in compact_valid(log).collect()}
     assert got == {"u1": 0.3, "u2": 0.0}
+
+
+def test_lower_casing_keeps_the_length_and_times_are_utc_in_any_session(spark):
+    from adrank.functions.labels import wall_clock_utc
+    from adrank.functions.text import normalize_description
+
+    row = spark.createDataFrame([("İX ΑΣ\n", "2025-01-01 12:00:00.5")], "t string, at string").select(
+        normalize_description("t").alias("t"), wall_clock_utc("at").cast("double").alias("at")).first()
+    assert (row["t"], row["at"]) == ("ix ασ ", 1735732800.5)
