@@ -42,8 +42,11 @@ class RowStore:
     def write_matching(self, keys: DataFrame, on: str, how: str, name: str) -> DataFrame:
         """Store the rows that have ("left_semi") or lack ("left_anti") a match in ``keys`` by (PART, ``on``)."""
         with self.co_located():
-            joined = self.spark.table(self.name).join(keys.select(PART, on).hint("shuffle_hash"), [PART, on], how)
-            return stored(joined, name)
+            return stored(self.matching(keys, on, how), name)
+
+    def matching(self, keys: DataFrame, on: str, how: str) -> DataFrame:
+        """The same rows unstored; what uses them must run inside ``co_located``."""
+        return self.spark.table(self.name).join(keys.select(PART, on).hint("shuffle_hash"), [PART, on], how)
 
     @contextmanager
     def co_located(self):

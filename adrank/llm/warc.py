@@ -208,12 +208,14 @@ def archive_pages(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Data
     groups = rows.where(F.col("payload_bytes") >= revisit_bytes).groupBy("_sha1").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
     again = rows.join(groups.where("n > 1"), "_sha1").where(F.col(ROW) != F.col(f"first.{ROW}"))
     again = stored(again.select(PART, ROW, "page_id", "url", "_sha1", "payload_bytes", F.col("first.page_id").alias("refers_to")), "revisits")
-    whole = store.write_matching(again, ROW, "left_anti", "responses")
-    store.forget()
+    whole = store.matching(again, ROW, "left_anti")
     columns = ["page_id", "url", "_sha1", "payload_bytes"]
     records = whole.select(*columns, F.lit(None).cast("bigint").alias("refers_to"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     records = records.unionByName(again.select(*columns, "refers_to", F.lit(None).cast("binary").alias("payload")))
-    return write_archives(records.withColumn("digest", base32("_sha1")), folder)
+    with store.co_located():
+        archives = write_archives(records.withColumn("digest", base32("_sha1")), folder)
+    store.forget()
+    return archives
 
 
 def base32(hexadecimal: str):
