@@ -1,6 +1,6 @@
 """Near-duplicate ads: TF-IDF word trigrams and an exact cosine self-join.
 
-Documents are the url-unique ads of a task. Each is reduced to a unit vector of trigram
+Documents are the url-unique ads of a task, named by a key that ads without a link have too. Each is reduced to a unit vector of trigram
 weights; two ads are neighbours when the dot product of their vectors exceeds a threshold.
 The pair search never builds an n x n matrix and never joins whole posting lists:
 
@@ -17,26 +17,40 @@ The pair search never builds an n x n matrix and never joins whole posting lists
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.text import tokens, with_ngrams
 from adrank.params import DedupParams
 
-DOC = ["task", "url"]
+DOC = ["task", "ad"]
+
+
+def ad_key(url: str) -> Column:
+    """Key of an ad within its task, never null: an ad without a link gets the key no link can have."""
+    return F.coalesce(F.concat(F.lit("="), F.col(url)), F.lit(""))
+
+
+def key_url(key: str) -> Column:
+    """The url behind an ``ad_key``; null for an ad without a link."""
+    return F.when(F.col(key) != "", F.expr(f"substring({key}, 2)"))
+
+
+def url_pairs(pairs: DataFrame) -> DataFrame:
+    """(task, url_a, url_b, ...): the pairs whose ads both have a link, named by url."""
+    return pairs.where("ad_a != '' and ad_b != ''").withColumns(
+        {"ad_a": key_url("ad_a"), "ad_b": key_url("ad_b")}).withColumnsRenamed({"ad_a": "url_a", "ad_b": "url_b"})
 
 
 def trigram_postings(ads: DataFrame, stop_words, params: DedupParams = DedupParams()) -> DataFrame:
-    """(task, url, gram, tf): term counts of each ad's word n-grams.
+    """(task, ad, gram, tf): term counts of each ad's word n-grams.
 
     Tokens are lower-cased runs of two or more word characters; stop words are removed with
     Spark ML's ``StopWordsRemover`` (a hash-set lookup) before the n-grams are formed.
     """
     from pyspark.ml.feature import StopWordsRemover
 
-    raw = ads.where(F.col("url").isNotNull()).select(*DOC, tokens("description", ()).alias("_raw"))
+    raw = ads.select(*DOC, tokens("description", ()).alias("_raw"))
     toks = StopWordsRemover(inputCol="_raw", outputCol="_tok", stopWords=list(stop_words), caseSensitive=True).transform(raw)
     grams = with_ngrams(toks, "_tok", "_grams", params.ngram).select(*DOC, F.explode("_grams").alias("gram"))
     return grams.groupBy(*DOC, "gram").agg(F.count(F.lit(1)).cast("int").alias("tf"))
@@ -57,7 +71,7 @@ def gram_frequencies(postings: DataFrame, counts: DataFrame, params: DedupParams
 
 
 def tfidf_weights(postings: DataFrame, freqs: DataFrame, threshold: float = 0.5, margin: float = 1e-9) -> DataFrame:
-    """(task, url, gram, tf, df, weight, in_prefix): smooth-idf TF-IDF, L2-normalised per ad over
+    """(task, ad, gram, tf, df, weight, in_prefix): smooth-idf TF-IDF, L2-normalised per ad over
     kept grams, and whether the gram belongs to the ad's prefix for ``threshold``.
 
     The norm and the prefix both come from windows over one ad's grams (one shuffle by ad;
@@ -96,32 +110,32 @@ def prefix_postings(weights: DataFrame, threshold: float, margin: float, prefix_
 
 
 def candidate_pairs(weights: DataFrame, threshold: float, margin: float, prefix_ready: bool = False) -> DataFrame:
-    """(task, url_a, url_b) with url_a < url_b sharing at least one prefix gram."""
+    """(task, ad_a, ad_b) with ad_a < ad_b sharing at least one prefix gram."""
     pre = prefix_postings(weights, threshold, margin, prefix_ready)
-    a = pre.select("task", "gram", F.col("url").alias("url_a"))
-    b = pre.select("task", "gram", F.col("url").alias("url_b"))
-    return a.join(b, ["task", "gram"]).where(F.col("url_a") < F.col("url_b")).select("task", "url_a", "url_b").distinct()
+    a = pre.select("task", "gram", F.col("ad").alias("ad_a"))
+    b = pre.select("task", "gram", F.col("ad").alias("ad_b"))
+    return a.join(b, ["task", "gram"]).where(F.col("ad_a") < F.col("ad_b")).select("task", "ad_a", "ad_b").distinct()
 
 
 def verify_pairs(cand: DataFrame, weights: DataFrame, threshold: float, band: float | None = None) -> DataFrame:
-    """Exact cosine of candidate pairs (task, url_a, url_b): join both vectors on (ad, gram), sum products."""
-    va = weights.select("task", F.col("url").alias("url_a"), "gram", F.col("weight").alias("wa"))
-    vb = weights.select("task", F.col("url").alias("url_b"), "gram", F.col("weight").alias("wb"))
+    """Exact cosine of candidate pairs (task, ad_a, ad_b): join both vectors on (ad, gram), sum products."""
+    va = weights.select("task", F.col("ad").alias("ad_a"), "gram", F.col("weight").alias("wa"))
+    vb = weights.select("task", F.col("ad").alias("ad_b"), "gram", F.col("weight").alias("wb"))
     dots = (
-        cand.join(va, ["task", "url_a"])
-        .join(vb, ["task", "url_b", "gram"])
-        .groupBy("task", "url_a", "url_b")
+        cand.join(va, ["task", "ad_a"])
+        .join(vb, ["task", "ad_b", "gram"])
+        .groupBy("task", "ad_a", "ad_b")
         .agg(F.sum(F.col("wa") * F.col("wb")).alias("sim"))
     )
     out = dots.where(F.col("sim") > threshold)
     if band is not None:
         out = out.where(F.col("sim") < threshold + band)
-    return out.select("task", "url_a", "url_b", "sim")
+    return out.select("task", "ad_a", "ad_b", "sim")
 
 
 def similar_pairs(weights: DataFrame, threshold: float = 0.5, margin: float = 1e-9,
                   band: float | None = None, prefix_ready: bool = False) -> DataFrame:
-    """(task, url_a, url_b, sim): every pair of ads of one task with cosine > threshold.
+    """(task, ad_a, ad_b, sim): every pair of ads of one task with cosine > threshold.
 
     With ``band``, only pairs with threshold < sim < threshold + band.
     """
@@ -141,44 +155,37 @@ def minhash_candidates(weights: DataFrame, tables: int = 30, seed: int = 17, fea
     model = MinHashLSH(inputCol="_set", outputCol="_hashes", numHashTables=tables, seed=seed).fit(vecs)
     joined = model.approxSimilarityJoin(vecs, vecs, 1.0, distCol="_jd")
     return joined.where(
-        (F.col("datasetA.task") == F.col("datasetB.task")) & (F.col("datasetA.url") < F.col("datasetB.url"))
-    ).select(F.col("datasetA.task").alias("task"), F.col("datasetA.url").alias("url_a"),
-             F.col("datasetB.url").alias("url_b")).distinct()
+        (F.col("datasetA.task") == F.col("datasetB.task")) & (F.col("datasetA.ad") < F.col("datasetB.ad"))
+    ).select(F.col("datasetA.task").alias("task"), F.col("datasetA.ad").alias("ad_a"),
+             F.col("datasetB.ad").alias("ad_b")).distinct()
 
 
 def closed_edges(pairs: DataFrame, ads: DataFrame) -> DataFrame:
-    """(task, src, dst): both directions of every pair plus a self edge for every ad with a url."""
-    both = pairs.select("task", F.col("url_a").alias("src"), F.col("url_b").alias("dst")).unionByName(
-        pairs.select("task", F.col("url_b").alias("src"), F.col("url_a").alias("dst"))
+    """(task, src, dst, sim): both directions of every pair plus an edge from every ad to itself."""
+    both = pairs.select("task", F.col("ad_a").alias("src"), F.col("ad_b").alias("dst"), "sim").unionByName(
+        pairs.select("task", F.col("ad_b").alias("src"), F.col("ad_a").alias("dst"), "sim")
     )
-    selfs = ads.where(F.col("url").isNotNull()).select("task", F.col("url").alias("src"), F.col("url").alias("dst"))
-    return both.unionByName(selfs)
+    return both.unionByName(ads.select("task", F.col("ad").alias("src"), F.col("ad").alias("dst"), F.lit(1.0).alias("sim")))
 
 
 def representatives(pairs: DataFrame, ads: DataFrame, first: bool = False) -> DataFrame:
-    """(task, url) of kept ads: for every ad, the last (``first``: first) ad in file order of its
+    """(task, ad) of kept ads: for every ad, the last (``first``: first) ad in file order of its
     closed neighbourhood is kept. Not transitive: on a chain a~b~c, keep-last keeps b and c.
-
-    Ads without a url are not returned: they have no neighbours and are always kept.
     """
-    order = ads.select("task", F.col("url").alias("dst"), F.struct("scraped_file", "row_idx").alias("_ord"))
+    order = ads.select("task", F.col("ad").alias("dst"), F.struct("scraped_file", "row_idx").alias("_ord"))
     edges = closed_edges(pairs, ads).join(order, ["task", "dst"])
     pick = F.min_by("dst", "_ord") if first else F.max_by("dst", "_ord")
-    return edges.groupBy("task", "src").agg(pick.alias("url")).select("task", "url").distinct()
+    return edges.groupBy("task", "src").agg(pick.alias("ad")).select("task", "ad").distinct()
 
 
 def duplicate_lists(pairs: DataFrame, ads: DataFrame) -> DataFrame:
-    """(task, url, duplicates): the ad and its direct neighbours, in file order.
+    """(task, ad, duplicates): the urls of the ad and its direct neighbours, in file order.
 
     Only for output: the pipeline itself works on the edge table, never on these arrays.
     """
-    order = ads.select("task", F.col("url").alias("dst"), "scraped_file", "row_idx")
+    order = ads.select("task", F.col("ad").alias("dst"), "url", "scraped_file", "row_idx")
     edges = closed_edges(pairs, ads).join(order, ["task", "dst"])
     lists = edges.groupBy("task", "src").agg(
-        F.array_sort(F.collect_list(F.struct("scraped_file", "row_idx", "dst"))).alias("_l")
+        F.array_sort(F.collect_list(F.struct("scraped_file", "row_idx", "url"))).alias("_l")
     )
-    return lists.select("task", F.col("src").alias("url"), F.transform("_l", lambda s: s["dst"]).alias("duplicates"))
-
-
-def cutoff_value(n: int, params: DedupParams = DedupParams()) -> int:
-    return max(params.min_df_cutoff, int(math.floor(params.max_df_share * n)))
+    return lists.select("task", F.col("src").alias("ad"), F.transform("_l", lambda s: s["url"]).alias("duplicates"))

@@ -28,7 +28,7 @@ from adrank.sources.tasks import task_config
 
 FILE_ORDER = ["scraped_file", "row_idx"]
 AD_COLUMNS = ["scraped_file", "row_idx", "title", "salary", "date", "company", "description",
-              "raw_description", "search_url", "depth"]
+              "search_url", "depth"]
 
 
 class AdData:
@@ -112,9 +112,11 @@ class AdData:
     # ---- url-unique ads and near duplicates --------------------------------------------
     @cached_property
     def task_ads(self) -> DataFrame:
-        """Per task, the last relevant line with a description of every url, in file order."""
+        """Per task, the last relevant line with a description of every url, in file order.
+
+        ``ad`` is the ad's key within its task; lines without a url make one ad."""
         rel = self.relevant(self.lines_with_copies).where(F.col("description").isNotNull())
-        ads = keep_last(rel, ["task", "url"], FILE_ORDER, AD_COLUMNS)
+        ads = keep_last(rel, ["task", "url"], FILE_ORDER, AD_COLUMNS).withColumn("ad", neardup.ad_key("url"))
         # Spread the ads over all shuffle partitions before the text work (tokenising is CPU
         # heavy, and adaptive execution would otherwise merge small partitions into few).
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -139,23 +141,24 @@ class AdData:
         return self.stored(neardup.tfidf_weights(self.postings, self.gram_frequencies, d.threshold, d.prefix_margin))
 
     @cached_property
-    def pairs(self) -> DataFrame:
+    def ad_pairs(self) -> DataFrame:
+        """(task, ad_a, ad_b, sim): all near-duplicate pairs by ad key."""
         d = self.params.dedup
         return self.stored(neardup.similar_pairs(self.weights, d.threshold, d.prefix_margin, prefix_ready=True))
 
     @cached_property
-    def closed_edges(self) -> DataFrame:
-        return neardup.closed_edges(self.pairs, self.task_ads)
+    def pairs(self) -> DataFrame:
+        """(task, url_a, url_b, sim): near-duplicate pairs of ads with a link."""
+        return neardup.url_pairs(self.ad_pairs)
 
     @cached_property
-    def kept_urls(self) -> DataFrame:
-        return neardup.representatives(self.pairs, self.task_ads)
+    def closed_edges(self) -> DataFrame:
+        return neardup.closed_edges(self.ad_pairs, self.task_ads)
 
     @cached_property
     def kept_ads(self) -> DataFrame:
-        """Task ads kept by the neighbourhood rule; an ad without url has no neighbours and stays."""
-        with_url = self.task_ads.where(F.col("url").isNotNull()).join(self.kept_urls, ["task", "url"], "left_semi")
-        return with_url.unionByName(self.task_ads.where(F.col("url").isNull()))
+        """Task ads kept by the neighbourhood rule."""
+        return self.task_ads.join(neardup.representatives(self.ad_pairs, self.task_ads), ["task", "ad"], "left_semi")
 
     # ---- recent ads and labels -------------------------------------------------------
     @cached_property
@@ -179,13 +182,13 @@ class AdData:
 
     @cached_property
     def labelled_through_duplicates(self) -> DataFrame:
-        """(task, url) of task ads labelled directly or through a direct neighbour."""
-        lab = self.labelled_urls.select("task", F.col("url").alias("dst"))
-        return self.closed_edges.join(lab, ["task", "dst"], "left_semi").select("task", F.col("src").alias("url")).distinct()
+        """(task, ad) of task ads labelled directly or through a direct neighbour."""
+        lab = self.labelled_urls.select("task", neardup.ad_key("url").alias("dst"))
+        return self.closed_edges.join(lab, ["task", "dst"], "left_semi").select("task", F.col("src").alias("ad")).distinct()
 
     @cached_property
     def recent_unlabeled(self) -> DataFrame:
-        return self.stored(self.recent.join(self.labelled_through_duplicates, ["task", "url"], "left_anti"))
+        return self.stored(self.recent.join(self.labelled_through_duplicates, ["task", "ad"], "left_anti"))
 
     # ---- features --------------------------------------------------------------------
     def with_keyword_counts(self, frame: DataFrame, hits: bool = False) -> DataFrame:

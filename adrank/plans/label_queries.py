@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adrank.functions.text import normalize_description
 from adrank.operators.label_greedy import thin_labels
 from adrank.operators.ranks import position_within
+from adrank.params import KEYWORD_LISTS
 from adrank.plans.context import AdData
 from adrank.session import fresh_path
 from adrank.sources import labels as label_src
@@ -25,13 +27,13 @@ def label_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_log_compact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine invalid label lines and write the last valid label per (task, url).
 
-    Both tables go under ``out_dir`` (default: a new folder under the shared checkpoint
+    Both go as new tables under ``out_dir`` (default: a new folder under the shared checkpoint
     folder); the compacted table is returned read back.
     """
     log = AdData(spark, tables_dir).label_log
     out_dir = out_dir or fresh_path(spark, "labels")
-    label_src.quarantined(log).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    label_src.compact_valid(log).write.mode("overwrite").parquet(f"{out_dir}/compact")
+    label_src.quarantined(log).write.parquet(f"{out_dir}/quarantine")
+    label_src.compact_valid(log).write.parquet(f"{out_dir}/compact")
     return spark.read.parquet(f"{out_dir}/compact").select(
         "task", "url", "line_no", "label", "label_value", "labeled_at")
 
@@ -73,6 +75,31 @@ def train_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "label_value", "scraped_file", "row_idx", "title", "description")
 
 
+def keyword_effects(rows: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per task and keyword of its four lists: labelled ads, ads it hits, and mean labels with and without it.
+
+    ``rows``: labelled ads (task, title, description, label_value). Each keyword is matched alone, in
+    the text and case its list is matched in; null and empty keywords are left out.
+    """
+    lists = F.array(*[F.struct(F.lit(k).alias("keyword_list"), F.col(k).alias("_words")) for k in KEYWORD_LISTS])
+    words = tasks.select("task", F.explode(lists).alias("_l")) \
+        .select("task", "_l.keyword_list", F.explode("_l._words").alias("keyword")).where("keyword != ''").distinct()
+    texts = rows.select("task", "label_value", F.coalesce("title", F.lit("")).alias("_title"),
+                        F.coalesce(normalize_description("description"), F.lit("")).alias("_description"))
+    text = F.when(F.startswith("keyword_list", F.lit("title")), F.col("_title")).otherwise(F.col("_description"))
+    hit = F.rlike(text, F.col("keyword"))
+    return words.join(texts, "task", "left").groupBy("task", "keyword_list", "keyword").agg(
+        F.count("label_value").alias("ads"), F.count_if(hit).alias("hits"),
+        F.avg(F.when(hit, F.col("label_value"))).alias("label_with"),
+        F.avg(F.when(~hit, F.col("label_value"))).alias("label_without"))
+
+
+def keyword_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyword checked against the labels: how many labelled ads it hits, and whether those were liked more."""
+    data = AdData(spark, tables_dir)
+    return keyword_effects(training_rows(data), data.tasks)
+
+
 def with_split(rows: DataFrame, test_share: float = 0.3) -> DataFrame:
     """``is_test``: the last ceil(test_share n) rows of each task in label order."""
     n_test = F.ceil(F.col("n_task") * F.lit(test_share) - F.lit(1e-9))

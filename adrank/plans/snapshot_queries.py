@@ -14,7 +14,8 @@ from adrank.params import EXPECTED_ADS_PER_SEARCH_URL
 from adrank.plans.context import AdData
 from adrank.plans.reference_sql import with_lines
 from adrank.session import fresh_path
-from adrank.sources.snapshots import LINE_COLUMNS, clean_lines, union_formats, write_landed
+from adrank.sources.snapshots import LINE_COLUMNS, TEXT_COLUMNS, clean_lines, lines_of_files, union_formats, write_landed
+from adrank.sources.tables import read_table
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("scraped_file", T.StringType()), T.StructField("row_idx", T.LongType()),
@@ -25,6 +26,7 @@ LANDED_SCHEMA = T.StructType([
     T.StructField("depth", T.IntegerType()), T.StructField("scrape_order_rank", T.DoubleType()),
     T.StructField("task", T.StringType()), T.StructField("crawl_date", T.DateType()),
 ])
+FILE_LINE_COLUMNS = ["file_id", "row_idx", "task", "path", *TEXT_COLUMNS, "depth", "crawl_date", "scrape_order_rank"]
 INGEST_COLUMNS = [*LINE_COLUMNS, "crawl_date", "scrape_order_rank"]
 
 
@@ -42,6 +44,18 @@ def snapshot_ingest(spark: SparkSession, tables_dir: str, out_path: str | None =
     return spark.read.schema(LANDED_SCHEMA).parquet(out_path).select(*INGEST_COLUMNS)
 
 
+def snapshot_files_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Land raw crawl CSV files of every header format as clean snapshot lines.
+
+    Like ``snapshot_ingest``, but from the files' text: written by task and crawl day as a new
+    table under ``out_path`` (default: a new folder under the shared folder) and read back.
+    """
+    out_path = out_path or fresh_path(spark, "landed-files")
+    lines = lines_of_files(read_table(spark, tables_dir, "crawl_files")).select(*FILE_LINE_COLUMNS)
+    write_landed(lines, out_path, file_order=("file_id", "row_idx"))
+    return spark.read.schema(lines.schema).parquet(out_path).select(*FILE_LINE_COLUMNS)
+
+
 def union_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of old and new file formats stacked by column name; missing columns are null.
 

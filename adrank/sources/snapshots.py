@@ -8,12 +8,22 @@ same-day run appended to the file); both are removed here.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adrank.functions.text import crawl_date
 from adrank.operators.ranks import rank_within
+from adrank.session import reliable_checkpoint
+from adrank.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 LINE_KEY = ["scraped_file", "row_idx"]
 TEXT_COLUMNS = ["title", "url", "salary", "date", "company", "description", "raw_description", "search_url"]
@@ -70,18 +80,20 @@ def with_crawl_date(df: DataFrame) -> DataFrame:
     return df.withColumn("crawl_date", crawl_date("scraped_file"))
 
 
-def scrape_order_rank(lines: DataFrame) -> DataFrame:
+def scrape_order_rank(lines: DataFrame, flagged: bool = False) -> DataFrame:
     """Add ``scrape_order_rank`` per file, in (0, 1], 1 for the first ad shown.
 
     Files with a depth: dense rank of depth descending over the file's distinct depths.
     Else files with search URLs: position from the end within (file, search_url) over the
     group size. Else the same over the whole file. ``lines`` must hold one row per line.
+    ``flagged``: the lines carry ``_has_depth`` and ``_has_search``, as their file's header says;
+    otherwise a file has what any of its lines has.
     """
-    flags = lines.groupBy("scraped_file").agg(
+    flags = None if flagged else lines.groupBy("scraped_file").agg(
         F.max(F.col("depth").isNotNull()).alias("_has_depth"),
         F.max(F.col("search_url").isNotNull()).alias("_has_search"),
     )
-    df = lines.join(flags, "scraped_file")
+    df = lines if flagged else lines.join(flags, "scraped_file")
 
     # Depth files: distinct (file, depth) values only, a tiny table.
     depths = df.where("_has_depth AND depth IS NOT NULL").select("scraped_file", "depth").distinct()
@@ -147,8 +159,46 @@ def read_snapshot_csv(spark: SparkSession, paths: list[str], task: str) -> DataF
     return union_formats(frames)
 
 
-def write_landed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Land cleaned lines as Parquet partitioned by task and crawl day.
+def csv_records(content: str) -> tuple[list[str], list[list[str]]]:
+    """Header and records of one CSV file; blank lines and repeats of the header are left out."""
+    csv.field_size_limit(sys.maxsize)
+    rows = [r for r in csv.reader(io.StringIO(content or "", newline="")) if r]
+    return (rows[0], [r for r in rows[1:] if r != rows[0]]) if rows else ([], [])
+
+
+def _file_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [*TEXT_COLUMNS, "depth"]
+    for batch in batches:
+        for file_id, content in zip(*(batch.column(i).to_pylist() for i in range(2))):
+            header, records = csv_records(content)
+            out = {"file_id": [file_id] * len(records), "row_idx": range(len(records))}
+            for name in names:
+                at = header.index(name) if name in header else None
+                out[name] = [(r[at] or None) if at is not None and at < len(r) else None for r in records]
+            out |= {"_has_depth": ["depth" in header] * len(records), "_has_search": ["search_url" in header] * len(records)}
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
+                [("file_id", pa.int64()), ("row_idx", pa.int64()), *[(n, pa.string()) for n in names],
+                 ("_has_depth", pa.bool_()), ("_has_search", pa.bool_())]))
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Ranked snapshot lines of raw CSV files (file_id, task, path, content) of any header format.
+
+    Columns are found by header name; missing and empty fields are null, ``depth`` also unless it
+    is a whole number, and ``row_idx`` counts a file's records. Each file is parsed as a whole.
+    """
+    text = ", ".join(f"{c} string" for c in [*TEXT_COLUMNS, "depth"])
+    parsed = files.select("file_id", "content").mapInArrow(
+        _file_lines, f"file_id long, row_idx long, {text}, _has_depth boolean, _has_search boolean")
+    depth = F.when(F.col("depth").rlike(r"^[+-]?[0-9]+$"), F.expr("try_cast(depth AS int)"))
+    lines = parsed.withColumn("depth", depth).withColumn("scraped_file", F.col("file_id").cast("string"))
+    ranked = scrape_order_rank(reliable_checkpoint(lines), flagged=True)
+    return ranked.drop("scraped_file").join(files.select("file_id", "task", "path"), "file_id") \
+        .withColumn("crawl_date", crawl_date("path"))
+
+
+def write_landed(df: DataFrame, path: str, file_order: tuple[str, str] = ("scraped_file", "row_idx")) -> None:
+    """Land cleaned lines as a new Parquet table partitioned by task and crawl day.
 
     Range-partitioning on (task, crawl_date, file order) gives each writer a contiguous slice:
     few folders per writer (few files), and a day holding a large share of the lines is split
@@ -156,8 +206,8 @@ def write_landed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartitionByRange(parts, "task", "crawl_date", "scraped_file", "row_idx")
-        .write.mode(mode)
+        df.repartitionByRange(parts, "task", "crawl_date", *file_order)
+        .write
         .partitionBy("task", "crawl_date")
         .parquet(path)
     )

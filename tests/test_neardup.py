@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 
+from pyspark.sql import functions as F
 
 from adrank.operators import neardup
 from adrank.params import english_stop_words
@@ -15,7 +16,8 @@ WORDS = ("alpha bravo charlie delta echo foxtrot golf hotel india juliet kilo li
 
 def ads_frame(spark, texts):
     rows = [("t", f"u{i}", "f.csv", i, texts[i]) for i in range(len(texts))]
-    return spark.createDataFrame(rows, "task string, url string, scraped_file string, row_idx long, description string")
+    ads = spark.createDataFrame(rows, "task string, url string, scraped_file string, row_idx long, description string")
+    return ads.withColumn("ad", neardup.ad_key("url"))
 
 
 def weights_of(spark, ads):
@@ -28,14 +30,27 @@ def test_chain_is_not_transitive(spark):
     texts = [" ".join(WORDS[0:10]), " ".join(WORDS[3:13]), " ".join(WORDS[6:16]), "hotel india", "hotel india"]
     ads = ads_frame(spark, texts)
     pairs = neardup.similar_pairs(weights_of(spark, ads))
-    got = {(r["url_a"], r["url_b"]): r["sim"] for r in pairs.collect()}
+    got = {(r["url_a"], r["url_b"]): r["sim"] for r in neardup.url_pairs(pairs).collect()}
     assert set(got) == {("u0", "u1"), ("u1", "u2")}
     assert abs(got[("u0", "u1")] - 0.5377) < 1e-4
-    last = {r["url"] for r in neardup.representatives(pairs, ads).collect()}
-    first = {r["url"] for r in neardup.representatives(pairs, ads, first=True).collect()}
-    # ads without pairs (u3, u4: under three tokens) are kept by the callers as well
-    assert last | {"u3", "u4"} == {"u1", "u2", "u3", "u4"}
-    assert first | {"u3", "u4"} == {"u0", "u1", "u3", "u4"}
+    last = {r["ad"] for r in neardup.representatives(pairs, ads).collect()}
+    first = {r["ad"] for r in neardup.representatives(pairs, ads, first=True).collect()}
+    assert last == {"=u1", "=u2", "=u3", "=u4"}  # u3 and u4 have no pairs: under three tokens
+    assert first == {"=u0", "=u1", "=u3", "=u4"}
+
+
+def test_ad_without_link_counts_as_document(spark):
+    text = " ".join(WORDS[0:6])
+    ads = ads_frame(spark, [text, text, "quebec romeo sierra"]).withColumn("url", F.expr("nullif(url, 'u1')")) \
+        .withColumn("ad", neardup.ad_key("url"))
+    post = neardup.trigram_postings(ads, english_stop_words())
+    freq = {r["gram"]: (r["df"], r["n"]) for r in neardup.gram_frequencies(post, neardup.document_counts(ads)).collect()}
+    assert freq["alpha bravo charlie"] == (2, 3) and freq["quebec romeo sierra"] == (1, 3)
+    pairs = neardup.similar_pairs(weights_of(spark, ads))
+    assert [(r["ad_a"], r["ad_b"]) for r in pairs.collect()] == [("", "=u0")]
+    assert neardup.url_pairs(pairs).count() == 0
+    lists = {r["ad"]: r["duplicates"] for r in neardup.duplicate_lists(pairs, ads).collect()}
+    assert lists == {"": ["u0", None], "=u0": ["u0", None], "=u2": ["u2"]}
 
 
 def test_prefix_join_equals_brute_force(spark):
@@ -53,10 +68,10 @@ def test_prefix_join_equals_brute_force(spark):
             texts.append(" ".join(w))
     ads = ads_frame(spark, texts)
     w = weights_of(spark, ads).cache()
-    fast = {(r["url_a"], r["url_b"]): r["sim"] for r in neardup.similar_pairs(w).collect()}
+    fast = {(r["ad_a"], r["ad_b"]): r["sim"] for r in neardup.similar_pairs(w).collect()}
     vec = {}
     for r in w.collect():
-        vec.setdefault(r["url"], {})[r["gram"]] = r["weight"]
+        vec.setdefault(r["ad"], {})[r["gram"]] = r["weight"]
     brute = {}
     for a, b in itertools.combinations(sorted(vec), 2):
         s = sum(x * vec[b].get(g, 0.0) for g, x in vec[a].items())
@@ -64,6 +79,6 @@ def test_prefix_join_equals_brute_force(spark):
             brute[(a, b)] = s
     assert set(fast) == set(brute)
     assert all(math.isclose(fast[k], brute[k], abs_tol=1e-9) for k in fast)
-    approx = {(r["url_a"], r["url_b"]) for r in neardup.verify_pairs(neardup.minhash_candidates(w), w, 0.5).collect()}
+    approx = {(r["ad_a"], r["ad_b"]) for r in neardup.verify_pairs(neardup.minhash_candidates(w), w, 0.5).collect()}
     assert approx <= set(brute)
     assert len(approx) >= 0.9 * len(brute)
