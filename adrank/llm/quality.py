@@ -3,8 +3,8 @@
 A language reference holds two histograms over all documents of one language: classes of
 characters, and its most common words (with one bin for all others). A document is compared with
 each reference by the Jensen-Shannon distance (0: equal, 1: nothing in common), and judged by the
-nearest one, so no language label is needed. Short documents vary by chance, so each comparison
-has a minimum length, below which it says nothing.
+nearest one, so no language label is needed. Short documents vary by chance: the word limit widens
+by the sampling noise expected at their length, and characters are compared from a minimum length on.
 
 Counts of words and repetitions reject documents of too few words or mostly repeated phrases.
 """
@@ -41,8 +41,8 @@ class QualityRules:
     common_words: int = 100  # per language
     class_min_chars: int = 200
     class_max_distance: float = 0.28
-    word_min_words: int = 200
-    word_max_distance: float = 0.36
+    word_max_distance: float = 0.36  # from word_full_words on; shorter texts may stray further, see word_limits
+    word_full_words: int = 200
 
 
 def words_of(text: str) -> list[str]:
@@ -62,6 +62,28 @@ def distance(p: np.ndarray, q: np.ndarray) -> float:
     return math.sqrt(max(0.0, (part(p) + part(q)) / 2))
 
 
+def word_limits(common: np.ndarray, rules: QualityRules) -> np.ndarray:
+    """The greatest distance to the word histogram ``common`` allowed to a text of 0, 1, ... ``word_full_words`` words.
+
+    Words drawn by chance from ``common`` itself lie further from it the fewer they are. The squared
+    limit rises by as much as a bound of that noise: mean and four standard deviations of the squared
+    distance, which one plain text in some ten thousand exceeds. For a few words the limit nears or
+    passes 1, where the comparison says nothing.
+    """
+    share = np.minimum(common[common > 0] / common.sum(), 1 - 1e-12)
+    log_factorial = np.cumsum(np.log(np.maximum(np.arange(rules.word_full_words + 1), 1)))
+    noise = np.full(rules.word_full_words + 1, np.inf)
+    for n in range(1, len(noise)):
+        k = np.arange(n + 1)[:, None]  # times that a word is drawn
+        ways = log_factorial[n] - log_factorial[k] - log_factorial[n - k]
+        chance = np.exp(ways + k * np.log(share) + (n - k) * np.log1p(-share))
+        own, mean = k / n, (k / n + share) / 2
+        part = (own * np.log2(np.maximum(own, 1e-300) / mean) + share * np.log2(share / mean)) / 2
+        expected = (chance * part).sum(0)
+        noise[n] = expected.sum() + 4 * math.sqrt(max(0.0, ((chance * part**2).sum(0) - expected**2).sum()))
+    return np.sqrt(rules.word_max_distance**2 + np.maximum(0, noise - noise[-1]))
+
+
 def counts_of(text: str, words: list[str], numbers: np.ndarray, width: int) -> tuple[int, int, int, int]:
     """Characters in words, symbols, repeated lines, and words in repeated three-word windows."""
     seen, repeated = set(), 0
@@ -137,36 +159,41 @@ SCORED = {
 }
 
 
-def judged(text: str, references, rules: QualityRules) -> tuple:
-    """The values of ``SCORED`` for one text."""
+def judged(text: str, references, limits: list[np.ndarray], rules: QualityRules) -> tuple:
+    """The values of ``SCORED`` for one text; ``limits`` has the ``word_limits`` of each reference."""
     words = words_of(text)
     known = {w: i for i, w in enumerate(dict.fromkeys(words))}
     numbers = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
     n, counts = len(words), counts_of(text, words, numbers, len(known))
     failed = n < rules.min_words or 100 * counts[3] > rules.max_repeated_pct * n
     by_class = by_word = None
+    allowed = 1.0
     if references and len(text) >= rules.class_min_chars:
         own = class_counts(text)
         by_class = min(distance(own, classes) for classes, _, _ in references)
-    if references and n >= rules.word_min_words:
-        often, by_word = np.append(np.bincount(numbers), 0), 1.0
-        for _, bins, common in references:
+    if references and n:
+        often, found = np.append(np.bincount(numbers), 0), []
+        for (_, bins, common), limit in zip(references, limits):
             own = often[[known.get(w, -1) for w in bins] + [-1]].astype(float)
             own[-1] = n - own.sum()
-            by_word = min(by_word, distance(own, common))
-    strays = (by_class or 0) > rules.class_max_distance or (by_word or 0) > rules.word_max_distance
-    return n, *counts, failed, not failed and not strays, by_class, by_word
+            found.append((distance(own, common), limit[min(n, len(limit) - 1)]))
+        by_word, allowed = min(found)
+    strays = (by_class or 0) > rules.class_max_distance or (by_word or 0) > allowed
+    return n, *counts, failed, bool(not failed and not strays), by_class, by_word
 
 
 def quality_verdicts(docs: DataFrame, references, rules: QualityRules = QualityRules()) -> DataFrame:
     """Counts, distances to the nearest reference and the verdict for every row of ``docs`` (doc_id, text).
 
-    A null text counts as empty: it has no words and is rejected. A distance is null where the text is
-    below the minimum length or no reference exists; a null distance rejects nothing.
+    A null text counts as empty: it has no words and is rejected. A distance is null where no reference
+    exists, the class distance also below its minimum length and the word distance for a text without
+    words; a null distance rejects nothing.
     """
+    limits = [word_limits(common, rules) for _, _, common in references]
+
     def start():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = [judged(text, references, rules) for text in texts_of(batch, 1)]
+            rows = [judged(text, references, limits, rules) for text in texts_of(batch, 1)]
             return record({"doc_id": batch.column(0)} | dict(zip(SCORED, map(pa.array, zip(*rows), SCORED.values()))))
 
         return step
@@ -178,8 +205,8 @@ def quality_verdicts(docs: DataFrame, references, rules: QualityRules = QualityR
 
 def of_good_quality(docs: DataFrame, references, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
-    kept = list(SCORED).index("kept")
-    return keep_rows(docs, lambda: lambda text: judged(text, references, rules)[kept])
+    kept, limits = list(SCORED).index("kept"), [word_limits(common, rules) for _, _, common in references]
+    return keep_rows(docs, lambda: lambda text: judged(text, references, limits, rules)[kept])
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

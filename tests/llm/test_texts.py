@@ -6,8 +6,10 @@ import io
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from adrank.llm import languages, licenses, quality, toxicity, warc
+from adrank.llm.batches import table
 from adrank.llm.main_text import main_text
 from adrank.session import fresh_path
 
@@ -51,6 +53,26 @@ def test_quality_keeps_plain_text_and_drops_noise(spark):
     assert quality.quality_verdicts(docs.limit(0), []).count() == 0
 
 
+def test_quality_of_short_texts_on_held_out_labels(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    docs = table(spark, tables, "documents", "doc_id", "text", "lang")
+    held_out = table(spark, tables, "labels", "doc_id", "quality").where("doc_id % 2 = 1 AND quality IS NOT NULL")
+    found = quality.quality_verdicts(docs.join(held_out, "doc_id", "left_semi"), quality.language_references(docs))
+    short = found.where("n_words BETWEEN 50 AND 199 AND NOT base_failed").join(held_out, "doc_id").groupBy("quality")
+    shares = {r["quality"]: (r["n"], r["share"]) for r in short.agg(F.count("*").alias("n"), F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert shares[0][0] > 30 and shares[0][1] < 0.03
+    assert shares[1][0] > 500 and shares[1][1] > 0.99
+
+
+def test_word_limit_follows_the_noise_of_short_samples():
+    common, rules = np.array([40.0, 30, 20, 10, 5, 300]), quality.QualityRules()
+    limits, pick = quality.word_limits(common, rules), np.random.default_rng(5)
+    assert limits[-1] == rules.word_max_distance and (np.diff(limits[1:]) <= 1e-9).all()
+    bound = {n: np.array([quality.distance(x, common)**2 for x in pick.multinomial(n, common / common.sum(), 4000)]) for n in (50, 200)}
+    wider = np.subtract(*(b.mean() + 4 * b.std() for b in bound.values()))
+    assert limits[50]**2 - limits[200]**2 == pytest.approx(wider, rel=0.15)
+
+
 def test_main_text_of_a_page():
     page = """<head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class="ad-box">Buy it now</div>
       <article><h1>A  title</h1><p>The story is long, and it has many of the words that we know, with all that is in it.<p>Short &amp; sweet.
