@@ -187,30 +187,31 @@ def fingerprints(docs: DataFrame, shingle: int, *keys: str) -> DataFrame:
 
 
 def near_duplicate_components(docs: DataFrame, shingle: int = 3, max_bits: int = 2, *keys: str) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): its fingerprint and the smallest doc_id of its component.
+    """Per row of ``docs`` (doc_id, text): its fingerprint, its component and the smallest doc_id in there.
 
     Fingerprints that differ in at most ``max_bits`` bits are linked, equal ones included. Texts
     without words, null ones too, have fingerprint 0 and are linked like any other. A null doc_id
-    counts only where a component has no other. ``keys`` are further columns to keep.
+    counts only where a component has no other. ``component`` is a fingerprint of the component and tells
+    components apart even if their doc_ids are null or equal. ``keys`` are further columns to keep.
     """
     rows = stored(fingerprints(docs, shingle, "doc_id", *keys), "fingerprints")
     first = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
     found = components(near_links(first.select("fingerprint"), max_bits), [])
     member = first.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint")
     smallest = member.groupBy("component").agg(F.min("first").alias("smallest"))
-    linked_ = member.join(smallest, "component").select("fingerprint", "smallest")
-    ids = first.join(linked_, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
-    return rows.join(ids, "fingerprint", "left").select("doc_id", *keys, "fingerprint", "component_id")
+    linked_ = member.join(smallest, "component").select("fingerprint", "smallest", "component")
+    ids = first.join(linked_, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("smallest", "first").alias("component_id"), F.coalesce("component", "fingerprint").alias("component"))
+    return rows.join(ids, "fingerprint", "left").select("doc_id", *keys, "fingerprint", "component_id", "component")
 
 
 def one_of_each_component(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one row of each component: that with the smallest doc_id, of equal ones the first stored."""
     store = RowStore(docs)
     rows = stored(near_duplicate_components(store.rows(), shingle, max_bits, PART, ROW), "components")
-    keep = rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("fingerprint", "component_id").agg(F.min(ROW).alias("keep"))
-    keep = keep.groupBy("component_id").agg(F.min("keep").alias("keep"))
-    same = rows["component_id"].eqNullSafe(keep["component_id"])
-    extra = rows.join(keep, same).where(F.col(ROW) != F.col("keep")).select(PART, ROW)
+    keep = rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("fingerprint", "component").agg(F.min(ROW).alias("keep"))
+    keep = keep.groupBy("component").agg(F.min("keep").alias("keep"))
+    extra = rows.join(keep, "component").where(F.col(ROW) != F.col("keep")).select(PART, ROW)
     kept = store.write_matching(extra, ROW, "left_anti", "one-each").select(*[f"`{c}`" for c in store.columns])
     store.forget()
     return kept

@@ -78,6 +78,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert simhash.one_of_each_component(frame(spark).limit(0)).count() == 0
 
 
+def test_unrelated_texts_with_null_or_equal_ids_all_stay(spark):
+    pick = random.Random(8)
+    a, b, c, d = (" ".join(pick.choices(WORDS, k=80)) for _ in range(4))
+    docs = spark.createDataFrame([(None, a), (None, a), (None, b), (7, c), (7, d), (9, d)], "doc_id long, text string")
+    kept = simhash.one_of_each_component(docs).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept if r["doc_id"]) == sorted([(c, 7), (d, 7)])
+    assert sorted(r["text"] for r in kept if r["doc_id"] is None) == sorted([a, b])
+
+
 @pytest.mark.parametrize("dense", [False, True])
 def test_tree_search_connects_what_brute_force_connects(dense, monkeypatch):
     random_ = np.random.default_rng(7)
