@@ -116,8 +116,8 @@ def words_in_repeats(numbers: np.ndarray, width: int) -> int:
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[tuple[np.ndarray, dict[str, int], np.ndarray]]:
     """Per language of ``docs`` (text, lang): class histogram, common word -> bin, word histogram.
 
-    All documents count. The driver gets ``common_words`` + ``N_CLASSES`` rows per language. Rows
-    without text or language are left out.
+    All documents and words count. The driver gets ``common_words`` + 1 + ``N_CLASSES`` rows per
+    language. Rows without text or language are left out.
     """
     def start():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -126,9 +126,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
                 classes[lang] += class_counts(text)
                 words[lang].update(words_of(text))
             rows = [(lang, f" {k}", int(n)) for lang, c in classes.items() for k, n in enumerate(c)]
-            for lang, c in words.items():  # a word common in the language is common in most slices
-                top = c.most_common(20 * rules.common_words)
-                rows += [(lang, w, n) for w, n in top] + [(lang, "", c.total() - sum(n for _, n in top))]
+            for lang, c in words.items():
+                rows += [(lang, "", c.total()), *((lang, w, n) for w, n in c.items())]
             return record(dict(zip(("lang", "word", "n"), map(pa.array, zip(*rows), [pa.string(), pa.string(), pa.int64()]))))
 
         return step
@@ -136,19 +135,19 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     known = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     counts = map_slices(known, start, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     kind = F.when(F.col("word").startswith(" "), 0).otherwise(1).alias("kind")
-    order = Window.partitionBy("lang", "kind").orderBy(F.col("word") == "", F.desc("n"), "word")
-    total = F.sum("n").over(Window.partitionBy("lang", "kind")).alias("total")
-    ranked = counts.select("*", kind).select("*", total, F.row_number().over(order).alias("nth"))
-    rows = ranked.where((F.col("nth") <= rules.common_words) & (F.col("word") != "")).orderBy("lang", "kind", "nth").collect()
+    order = Window.partitionBy("lang", "kind").orderBy(F.col("word") != "", F.desc("n"), "word")  # "", the total, comes first
+    ranked = counts.select("*", kind).withColumn("nth", F.row_number().over(order))
+    rows = ranked.where(F.col("nth") <= rules.common_words + 1).orderBy("lang", "kind", "nth").collect()
     out = []
     for lang in dict.fromkeys(r["lang"] for r in rows):
         classes, own = np.zeros(N_CLASSES), [r for r in rows if r["lang"] == lang and r["kind"]]
         for r in rows:
             if r["lang"] == lang and not r["kind"]:
                 classes[int(r["word"])] = r["n"]
-        if own and classes.sum():
-            n = [r["n"] for r in own]
-            out.append((classes, {r["word"]: i for i, r in enumerate(own)}, np.array([*n, own[0]["total"] - sum(n)], float)))
+        if len(own) > 1 and classes.sum():
+            total, *common = own
+            n = [r["n"] for r in common]
+            out.append((classes, {r["word"]: i for i, r in enumerate(common)}, np.array([*n, total["n"] - sum(n)], float)))
     return out
 
 

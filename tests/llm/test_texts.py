@@ -53,6 +53,15 @@ def test_quality_keeps_plain_text_and_drops_noise(spark):
     assert quality.quality_verdicts(docs.limit(0), []).count() == 0
 
 
+def test_common_words_are_counted_exactly_however_rows_are_sliced(spark):
+    # One row to a partition: "steady" is the rarest word of each and the most common of all.
+    rows = [(" ".join(["steady", *(f"w{part}x{i}" for i in range(150))] + [f"w{part}x{i}" for i in range(150)]), "en") for part in range(4)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "text string, lang string")
+    (classes, bins, common), = quality.language_references(docs, quality.QualityRules(common_words=6))
+    assert list(bins)[0] == "steady" and common.tolist() == [4, 2, 2, 2, 2, 2, 4 * 301 - 14]
+    assert classes.sum() == sum(len(text) for text, _ in rows)
+
+
 def test_quality_of_short_texts_on_held_out_labels(spark, data_root):
     tables = f"{data_root}/sf0.1"
     docs = table(spark, tables, "documents", "doc_id", "text", "lang")
