@@ -28,14 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.llm.batches import record, table
-from adrank.llm.exact_dedup import MESSAGE, PER_OWNER, answers, golomb_encode, shared_fingerprints
+from adrank.llm.exact_dedup import MESSAGE, PER_OWNER, golomb_decode, golomb_encode
 from adrank.llm.rowstore import PART, RowStore
 from adrank.session import fresh_path
 
 LENGTH, ANCHOR = 50, 24
 PIECE = 2**20  # bytes handled at once; longer texts go through in overlapping pieces
 BLOCK = 2**18  # suffixes sorted at once, unless one anchor has more
-FREQUENT, FREQUENT_KEPT = 64, 2**16  # in more than one of 64 documents of a part; as many are told to all tasks
+FREQUENT = 64  # an anchor is frequent in more than one of 64 documents: few can be, whatever the number of documents
+EVERYONE = -1  # the part whose mail all tasks read
 LAST = 2**63 - 1  # the place of documents without an id
 
 U = np.uint64
@@ -282,7 +283,7 @@ def places(column: pa.Array) -> np.ndarray:
 def anchor_messages(store: DataFrame, owners: int) -> DataFrame:
     """Golomb-coded anchors of each part for their owners; those that several rows of the part have go twice.
 
-    Anchors that many rows of a part have are rows of their own: owner -1, ``n`` rows, and the anchor.
+    Anchors that many rows of a part have follow uncoded, with these numbers of rows (``bits`` is -1).
     """
     width = 2**64 // owners + 1
 
@@ -291,13 +292,12 @@ def anchor_messages(store: DataFrame, owners: int) -> DataFrame:
         anchors, row = anchors[order], row[order]
         new = np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1])])
         values, times = np.unique(anchors[new], return_counts=True)
-        for sent in (values, values[times > 1]):
+        for least in (0, 1, max(8, rows // FREQUENT)):
+            sent, counts = values[times > least], times[times > least].astype(np.int32)
             owner = sent // U(width)
             for o in np.unique(owner):
                 own = sent[owner == o] - U(int(o) * width)
-                yield message(part, int(o), len(own), *golomb_encode(own))
-        for i in np.flatnonzero(times > max(8, rows // FREQUENT)):
-            yield message(part, -1, int(times[i]), 0, b"", values[i].tobytes())
+                yield message(part, int(o), len(own), *(golomb_encode(own) if least < 8 else (-1, counts[owner == o].tobytes(), own.tobytes())))
 
     def message(part: int, owner: int, n: int, bits: int, unary: bytes, remainders: bytes) -> pa.RecordBatch:
         return record({PART: pa.array([part], pa.int32()), "owner": pa.array([owner], pa.int32()), "n": pa.array([n], pa.int32()),
@@ -306,10 +306,10 @@ def anchor_messages(store: DataFrame, owners: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, rows, anchors, row = None, 0, [], []
         for part, batch in by_part(batches):
-            if part != current and anchors:
-                yield from coded(current, np.concatenate(anchors), np.concatenate(row), rows)
-                rows, anchors, row = 0, [], []
-            current = part
+            if part != current:
+                if anchors:
+                    yield from coded(current, np.concatenate(anchors), np.concatenate(row), rows)
+                current, rows, anchors, row = part, 0, [], []
             for chunk in chunks(batch.column(1).to_pylist()):
                 begin, _ = runs(chunk.anchors, chunk.whole)
                 anchors.append(chunk.anchors[begin])
@@ -321,6 +321,31 @@ def anchor_messages(store: DataFrame, owners: int) -> DataFrame:
     return store.select(PART, "text").mapInArrow(run, MESSAGE)
 
 
+def shared_anchors(sent: DataFrame, owners: int, documents: int) -> DataFrame:
+    """(PART, fingerprint) of each part's anchors that other documents have; frequent ones go to EVERYONE too."""
+    width = 2**64 // owners + 1
+
+    def answer(messages: pa.Table) -> pa.Table:
+        parts, sets, often, counts = [], [], [np.zeros(0, U)], [np.zeros(0, np.int32)]
+        for m in messages.to_pylist():
+            if m["bits"] < 0:
+                often.append(np.frombuffer(m["remainders"], U))
+                counts.append(np.frombuffer(m["unary"], np.int32))
+            else:
+                parts.append(m[PART])
+                sets.append(golomb_decode(m["n"], m["bits"], m["unary"], m["remainders"]))
+        together = np.sort(np.concatenate(sets))
+        several = np.unique(together[1:][together[1:] == together[:-1]])
+        del together
+        told = [s[among(s, several)] for s in sets]
+        anchors, which = np.unique(np.concatenate(often), return_inverse=True)
+        told.append(anchors[np.bincount(which, np.concatenate(counts), len(anchors)) > documents / FREQUENT])
+        part = np.repeat(np.array([*parts, EVERYONE], np.int32), [len(t) for t in told])
+        return pa.table({PART: part, "fingerprint": (np.concatenate(told) + U(messages["owner"][0].as_py() * width)).view(np.int64)})
+
+    return sent.groupBy("owner").applyInArrow(answer, f"{PART} int, fingerprint bigint")
+
+
 def post(letters: DataFrame, parts: int, name: str) -> str:
     """Store ``letters`` in a folder for each part; returns where."""
     path = fresh_path(letters.sparkSession, name)
@@ -344,7 +369,7 @@ def sorted_anchors(path: str, part: int) -> np.ndarray:
 SEGMENT = f"{PART} int, anchor bigint, content bigint, first bigint, last bigint, segment binary"
 
 
-def sent_segments(store: DataFrame, shared: str, frequent: np.ndarray) -> DataFrame:
+def sent_segments(store: DataFrame, shared: str) -> DataFrame:
     """Segments that other documents may have: with its bytes once a task, then with the documents it is in."""
     def rows(part: int, found: np.ndarray, segments: list[bytes | None]) -> pa.RecordBatch:
         arrays = [pa.array(found[i].view(np.int64) if i < 2 else found[i].astype(np.int64)) for i in range(4)]
@@ -364,6 +389,7 @@ def sent_segments(store: DataFrame, shared: str, frequent: np.ndarray) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, known, sent, seen = None, None, set(), []
+        frequent = sorted_anchors(shared, EVERYONE)
         for part, batch in by_part(batches):
             if part != current:
                 if seen:
@@ -459,19 +485,16 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     store = RowStore(docs.select("doc_id", text.alias("text")), n_bytes=F.octet_length(text).cast("bigint"))
     store.forget()
     rows = store.rows()
-    size, parts = rows.agg(F.coalesce(F.sum("n_bytes"), F.lit(0)), F.coalesce(F.max(PART), F.lit(0)) + 1).first()
+    size, documents, parts = rows.agg(F.coalesce(F.sum("n_bytes"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.max(PART), F.lit(0)) + 1).first()
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     owners = max(tasks, size // (LENGTH - ANCHOR + 1) * 2 // PER_OWNER)
-    messages = anchor_messages(rows, owners).persist()
-    often = messages.where("owner < 0").groupBy("remainders").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "remainders").limit(FREQUENT_KEPT)
-    frequent = np.sort(np.array([np.frombuffer(r["remainders"], U)[0] for r in often.collect()], U))
     mails = max(tasks, min(parts, 10_000))
-    shared = post(shared_fingerprints(answers(messages.where("owner >= 0")), owners).distinct(), mails, "shared-anchors")
-    messages.unpersist()
-    answered = post(answered_segments(sent_segments(rows, shared, frequent), owners), mails, "repeated-segments")
+    shared = post(shared_anchors(anchor_messages(rows, owners), owners, documents), mails, "shared-anchors")
+    answered = post(answered_segments(sent_segments(rows, shared), owners), mails, "repeated-segments")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = known = None
+        frequent = sorted_anchors(shared, EVERYONE)
         for part, batch in by_part(batches, 256):
             if part != current:
                 current, known = part, sorted_anchors(shared, part)
