@@ -54,13 +54,11 @@ class ModelParams:
     test_share: float = 0.3
     min_df: int = 3
     max_ngram: int = 3
-    max_iter: int = 10
-    step_size: float = 0.1
-    max_depth: int = 3
-    rf_trees: int = 100
+    inner_valid_share: float = 0.3   # of the training rows; they choose the number of trees
+    most_trees: int = 1000
+    patience: int = 50               # trees without a lower loss before boosting ends
+    fit_rows: int = 20_000           # training rows of one task; larger tasks give an even sample of about as many
     seed: int = 7
-    max_boost_rounds: int = 100
-    inner_valid_share: float = 0.3
 
 
 @dataclass(frozen=True)
