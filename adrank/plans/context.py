@@ -8,6 +8,7 @@ sub-plans (exchange reuse) inside one query, and nothing is collected to the dri
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,18 @@ class AdData:
         self.params = params or RankParams()
         self.stop_words = stop_words if stop_words is not None else english_stop_words()
 
+    def with_labels(self, log: DataFrame, tasks: DataFrame) -> AdData:
+        """The same load with another label log, for the search tasks in ``tasks`` alone.
+
+        Frames that don't depend on labels are shared, so only what follows from the labels is computed again.
+        """
+        other = copy(self)
+        for name in ("labelled_urls", "labels_compact", "labelled_through_duplicates", "recent_unlabeled", "recent_features"):
+            other.__dict__.pop(name, None)
+        other.label_log = log
+        other.recent = self.recent.join(tasks.select("task"), "task", "left_semi")
+        return other
+
     def stored(self, df: DataFrame) -> DataFrame:
         """Materialise a frame that several later steps read: checkpointed into the shared
         checkpoint folder, which also cuts its lineage."""

@@ -1,10 +1,10 @@
 """Live crawl progress: line counts per snapshot file as lines land.
 
-A line is one (scraped_file, row_idx): landed copies are dropped by streaming
-deduplication (state keyed by the line, kept in the checkpointed state store) before the
-count, and header lines never count. Counts per (task, file) are emitted in update mode
-after every batch and merged into a stored table; each file's row carries its line count,
-500 expected ads per start URL of its task, and the progress ratio.
+A line is one (scraped_file, row_idx), counted once however often it lands; header lines never
+count. The state keeps ranges of the line numbers seen (``distinct_counts``), so it grows with the
+gaps in a file, not with its lines. Counts are emitted after every batch and merged into a stored
+table; each file's row carries its line count, 500 expected ads per start URL of its task, and the
+progress ratio.
 """
 
 from __future__ import annotations
@@ -17,20 +17,12 @@ from adrank.plans.reference_sql import with_lines
 from adrank.session import fresh_path
 from adrank.sources.snapshots import is_header
 from adrank.sources.tables import read_table
+from adrank.streaming.distinct_counts import distinct_counts, totals
 from adrank.streaming.snapshot_stream import SNAPSHOT_SCHEMA
 from adrank.streaming.store import MergeLog, reader as _reader, stream_source
 
 
-def merge_counts(table: MergeLog, expected: DataFrame):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            return
-        # Counts from the state store are cumulative: the latest batch's count of a file wins.
-        upd = batch.join(expected, "task", "left").select(
-            "task", "scraped_file", F.col("count").alias("lines"), "expected",
-            (F.col("count") / F.col("expected")).alias("progress"), F.lit(batch_id).alias("_batch"))
-        table.append(upd, batch_id)
-    return run
+FILE = ["task", "scraped_file"]
 
 
 def crawl_progress_stream(spark: SparkSession, tables_dir: str, source: str | None = None,
@@ -44,17 +36,16 @@ def crawl_progress_stream(spark: SparkSession, tables_dir: str, source: str | No
     expected = read_table(spark, tables_dir, "search_tasks").select(
         "task", (F.size("search_urls") * EXPECTED_ADS_PER_SEARCH_URL).cast("bigint").alias("expected"))
     stream = _reader(spark, SNAPSHOT_SCHEMA, max_files_per_trigger).parquet(source)
-    lines = stream.where(~is_header(stream)).select("task", "scraped_file", "row_idx") \
-        .dropDuplicates(["scraped_file", "row_idx"])
-    counts = lines.groupBy("task", "scraped_file").count()
-    table = MergeLog(spark, table_path, ["task", "scraped_file"], ["_batch"], ["lines", "expected", "progress", "_batch"])
-    q = counts.writeStream.outputMode("update").foreachBatch(merge_counts(table, expected)) \
+    counts = distinct_counts(stream.where(~is_header(stream)), "row_idx", FILE, source="scraped_file")
+    table = MergeLog(spark, table_path, ["source", "block", "kind"], ["_batch"], ["lines", "_batch"])
+    q = counts.writeStream.outputMode("update").foreachBatch(table.append_counts) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     final = table.view()
     if final is None:
         return spark.createDataFrame([], "task string, scraped_file string, lines bigint, expected bigint, progress double")
-    return final.select("task", "scraped_file", "lines", "expected", "progress")
+    return totals(final, FILE).join(expected, "task", "left") \
+        .select(*FILE, "lines", "expected", (F.col("lines") / F.col("expected")).alias("progress"))
 
 
 CRAWL_PROGRESS_STREAM_SQL = with_lines("""
