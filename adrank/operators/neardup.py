@@ -11,6 +11,12 @@ The pair search never builds an n x n matrix and never joins whole posting lists
   most that suffix norm, so every qualifying pair shares a prefix gram of both documents.
   Candidates are found by joining prefix postings only; rare grams come first, so prefix
   posting lists are short.
+* A shared gram makes a candidate only if the product of both ads' suffix norms there exceeds the
+  threshold. At the first gram that two ads share, this product is an upper bound of their
+  similarity, so no pair is lost, and the many ads that share a frequent gram alone are not paired.
+* A gram that many ads have is joined in blocks of its ads, pair of blocks by pair of blocks, so
+  that no task gets all of them.
+* Ads with equal vectors take part once, through the first of them by key.
 * Verification joins each distinct candidate pair to the full vectors of both documents on
   (document, gram) and sums the products: exact similarities, no approximation.
 """
@@ -70,13 +76,12 @@ def gram_frequencies(postings: DataFrame, counts: DataFrame, params: DedupParams
     )
 
 
-def tfidf_weights(postings: DataFrame, freqs: DataFrame, threshold: float = 0.5, margin: float = 1e-9) -> DataFrame:
-    """(task, ad, gram, tf, df, weight, in_prefix): smooth-idf TF-IDF, L2-normalised per ad over
-    kept grams, and whether the gram belongs to the ad's prefix for ``threshold``.
+def tfidf_weights(postings: DataFrame, freqs: DataFrame) -> DataFrame:
+    """(task, ad, gram, tf, df, weight, suffix, vector): smooth-idf TF-IDF, L2-normalised per ad over kept grams.
 
-    The norm and the prefix both come from windows over one ad's grams (one shuffle by ad;
-    an ad's gram list is bounded by its text). A gram is in the prefix when the suffix norm
-    from it to the end of the ad's (df, gram) order still exceeds the threshold.
+    ``suffix`` is the norm of the gram's weight and all later ones in the ad's (df, gram) order; ``vector``
+    names the ad's counts of grams: ads have the same if and only if they have equal vectors. All come from
+    windows over one ad's grams (one shuffle by ad; an ad's gram list is bounded by its text).
     """
     kept = freqs.where("kept").select("task", "gram", "df", "n")
     raw = postings.join(kept, ["task", "gram"]).withColumn(
@@ -86,38 +91,41 @@ def tfidf_weights(postings: DataFrame, freqs: DataFrame, threshold: float = 0.5,
     suffix = doc.orderBy(F.col("df").desc(), F.col("gram").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sq = F.col("_raw") * F.col("_raw")
     out = raw.withColumn("_norm2", F.sum(sq).over(doc)).withColumn("_suffix2", F.sum(sq).over(suffix))
+    # 128 bits that don't depend on the order of the grams.
+    halves = [F.bit_xor(F.xxhash64(F.lit(i), "gram", "tf")).over(doc) for i in (1, 2)]
     return out.select(
         *DOC, "gram", "tf", "df",
         (F.col("_raw") / F.sqrt("_norm2")).alias("weight"),
-        (F.col("_suffix2") / F.col("_norm2") > threshold * threshold - margin).alias("in_prefix"),
+        F.sqrt(F.col("_suffix2") / F.col("_norm2")).alias("suffix"),
+        F.struct(*[h.alias(f"h{i}") for i, h in enumerate(halves)]).alias("vector"),
     )
 
 
-def prefix_postings(weights: DataFrame, threshold: float, margin: float, prefix_ready: bool = False) -> DataFrame:
-    """Grams of each ad whose suffix norm (gram and all later grams, by (df, gram)) exceeds the threshold.
+BLOCK_ADS = 1000  # ads of one gram that are paired in one go
 
-    ``prefix_ready``: the weights carry ``in_prefix`` computed for this threshold.
-    """
-    if prefix_ready:
-        return weights.where("in_prefix").select(*DOC, "gram")
-    w = (
-        Window.partitionBy(*DOC)
-        .orderBy(F.col("df").desc(), F.col("gram").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    suffix = weights.withColumn("_suffix_sq", F.sum(F.col("weight") * F.col("weight")).over(w))
-    return suffix.where(F.col("_suffix_sq") > threshold * threshold - margin).select(*DOC, "gram")
 
+def twins(weights: DataFrame) -> DataFrame:
+    """(task, ad, leader): of ads with equal vectors, the first by key leads; ads without kept grams are missing."""
+    ads = weights.select(*DOC, "vector").distinct()
+    first = ads.groupBy("task", "vector").agg(F.min("ad").alias("leader"))
+    return ads.join(first, ["task", "vector"]).select(*DOC, "leader")
 
-def candidate_pairs(weights: DataFrame, threshold: float, margin: float, prefix_ready: bool = False) -> DataFrame:
-    """(task, ad_a, ad_b) with ad_a < ad_b sharing at least one prefix gram."""
-    pre = prefix_postings(weights, threshold, margin, prefix_ready)
-    a = pre.select("task", "gram", F.col("ad").alias("ad_a"))
-    b = pre.select("task", "gram", F.col("ad").alias("ad_b"))
-    return a.join(b, ["task", "gram"]).where(F.col("ad_a") < F.col("ad_b")).select("task", "ad_a", "ad_b").distinct()
 
+def candidate_pairs(weights: DataFrame, threshold: float, margin: float, block: int = BLOCK_ADS) -> DataFrame:
+    """(task, ad_a, ad_b) with ad_a < ad_b whose similarity may exceed the threshold by their norms from a shared gram on."""
+    blocks = F.ceil(F.col("df") / block).cast("int")
+    rows = weights.where(F.col("suffix") > threshold - margin) \
+        .select("task", "gram", "ad", "suffix", F.pmod(F.xxhash64("ad"), blocks).cast("int").alias("_own"),
+                F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other")) \
+        .withColumns({"_low": F.least("_own", "_other"), "_high": F.greatest("_own", "_other")}).drop("_other")
+    key = ["task", "gram", "_low", "_high"]
+    a, b = (rows.select(*key, *[F.col(c).alias(f"{c}_{side}") for c in ("ad", "suffix", "_own")]) for side in "ab")
+    once = (F.col("_own_a") != F.col("_own_b")) | (F.col("_low") == F.col("_high"))
+    bound = F.col("suffix_a") * F.col("suffix_b") > threshold - margin
+    return a.join(b, key).where((F.col("ad_a") < F.col("ad_b")) & once & bound).select("task", "ad_a", "ad_b").distinct()
 
-def verify_pairs(cand: DataFrame, weights: DataFrame, threshold: float, band: float | None = None) -> DataFrame:
+
+def verify_pairs(cand: DataFrame, weights: DataFrame, threshold: float) -> DataFrame:
     """Exact cosine of candidate pairs (task, ad_a, ad_b): join both vectors on (ad, gram), sum products."""
     va = weights.select("task", F.col("ad").alias("ad_a"), "gram", F.col("weight").alias("wa"))
     vb = weights.select("task", F.col("ad").alias("ad_b"), "gram", F.col("weight").alias("wb"))
@@ -127,19 +135,33 @@ def verify_pairs(cand: DataFrame, weights: DataFrame, threshold: float, band: fl
         .groupBy("task", "ad_a", "ad_b")
         .agg(F.sum(F.col("wa") * F.col("wb")).alias("sim"))
     )
-    out = dots.where(F.col("sim") > threshold)
-    if band is not None:
-        out = out.where(F.col("sim") < threshold + band)
-    return out.select("task", "ad_a", "ad_b", "sim")
+    return dots.where(F.col("sim") > threshold).select("task", "ad_a", "ad_b", "sim")
+
+
+def leader_pairs(weights: DataFrame, groups: DataFrame, threshold: float = 0.5, margin: float = 1e-9) -> DataFrame:
+    """(task, ad_a, ad_b, sim): pairs above the threshold among the leaders of ``groups`` (see ``twins``)."""
+    leading = weights.join(groups.where("ad = leader").select(*DOC), DOC, "left_semi")
+    return verify_pairs(candidate_pairs(leading, threshold, margin), leading, threshold)
+
+
+def pairs_of_all(leaders: DataFrame, groups: DataFrame, band_end: float | None = None) -> DataFrame:
+    """The pairs that ``leaders`` stand for, and those of ads with equal vectors (similarity 1)."""
+    a, b = (groups.select("task", F.col("leader").alias(f"_{s}"), F.col("ad").alias(f"_ad_{s}")) for s in "ab")
+    named = leaders.withColumnsRenamed({"ad_a": "_a", "ad_b": "_b"}).join(a, ["task", "_a"]).join(b, ["task", "_b"])
+    out = named.select("task", F.least("_ad_a", "_ad_b").alias("ad_a"), F.greatest("_ad_a", "_ad_b").alias("ad_b"), "sim")
+    if band_end is not None and band_end <= 1:
+        return out.where(F.col("sim") < band_end)
+    same = a.join(b.withColumnRenamed("_b", "_a"), ["task", "_a"]).where("_ad_a < _ad_b")
+    return out.unionByName(same.select("task", F.col("_ad_a").alias("ad_a"), F.col("_ad_b").alias("ad_b"), F.lit(1.0).alias("sim")))
 
 
-def similar_pairs(weights: DataFrame, threshold: float = 0.5, margin: float = 1e-9,
-                  band: float | None = None, prefix_ready: bool = False) -> DataFrame:
+def similar_pairs(weights: DataFrame, threshold: float = 0.5, margin: float = 1e-9, band: float | None = None) -> DataFrame:
     """(task, ad_a, ad_b, sim): every pair of ads of one task with cosine > threshold.
 
     With ``band``, only pairs with threshold < sim < threshold + band.
     """
-    return verify_pairs(candidate_pairs(weights, threshold, margin, prefix_ready), weights, threshold, band)
+    groups = twins(weights)
+    return pairs_of_all(leader_pairs(weights, groups, threshold, margin), groups, None if band is None else threshold + band)
 
 
 def minhash_candidates(weights: DataFrame, tables: int = 30, seed: int = 17, features: int = 1 << 22) -> DataFrame:

@@ -150,14 +150,29 @@ class AdData:
 
     @cached_property
     def weights(self) -> DataFrame:
+        return self.stored(neardup.tfidf_weights(self.postings, self.gram_frequencies))
+
+    @cached_property
+    def twins(self) -> DataFrame:
+        """(task, ad, leader): task ads with the first ad that has an equal vector."""
+        return self.stored(neardup.twins(self.weights))
+
+    @cached_property
+    def leader_pairs(self) -> DataFrame:
+        """(task, ad_a, ad_b, sim): near-duplicate pairs of leaders, which stand for all ads with their vectors."""
         d = self.params.dedup
-        return self.stored(neardup.tfidf_weights(self.postings, self.gram_frequencies, d.threshold, d.prefix_margin))
+        return self.stored(neardup.leader_pairs(self.weights, self.twins, d.threshold, d.prefix_margin))
 
     @cached_property
     def ad_pairs(self) -> DataFrame:
-        """(task, ad_a, ad_b, sim): all near-duplicate pairs by ad key."""
-        d = self.params.dedup
-        return self.stored(neardup.similar_pairs(self.weights, d.threshold, d.prefix_margin, prefix_ready=True))
+        """(task, ad_a, ad_b, sim): all near-duplicate pairs by ad key. Steps that need only groups use the leaders."""
+        return neardup.pairs_of_all(self.leader_pairs, self.twins)
+
+    @cached_property
+    def led_ads(self) -> DataFrame:
+        """(task, ad, leader) of every task ad; one without kept grams leads itself."""
+        ads = self.task_ads.select("task", "ad", "scraped_file", "row_idx")
+        return ads.join(self.twins, ["task", "ad"], "left").withColumn("leader", F.coalesce("leader", "ad"))
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -171,7 +186,10 @@ class AdData:
     @cached_property
     def kept_ads(self) -> DataFrame:
         """Task ads kept by the neighbourhood rule."""
-        return self.task_ads.join(neardup.representatives(self.ad_pairs, self.task_ads), ["task", "ad"], "left_semi")
+        # Ads with equal vectors have the same neighbours, so the last one stands for them.
+        last = keep_last(self.led_ads, ["task", "leader"], FILE_ORDER, [*FILE_ORDER, "ad"]).withColumnsRenamed({"ad": "_last", "leader": "ad"})
+        kept = last.join(neardup.representatives(self.leader_pairs, last), ["task", "ad"], "left_semi").select("task", F.col("_last").alias("ad"))
+        return self.task_ads.join(kept, ["task", "ad"], "left_semi")
 
     # ---- recent ads and labels -------------------------------------------------------
     @cached_property
@@ -196,8 +214,10 @@ class AdData:
     @cached_property
     def labelled_through_duplicates(self) -> DataFrame:
         """(task, ad) of task ads labelled directly or through a direct neighbour."""
-        lab = self.labelled_urls.select("task", neardup.ad_key("url").alias("dst"))
-        return self.closed_edges.join(lab, ["task", "dst"], "left_semi").select("task", F.col("src").alias("ad")).distinct()
+        labelled = self.led_ads.join(self.labelled_urls.select("task", neardup.ad_key("url").alias("ad")), ["task", "ad"], "left_semi")
+        near = neardup.closed_edges(self.leader_pairs, self.led_ads.where("ad = leader"))
+        near = near.join(labelled.select("task", F.col("leader").alias("dst")), ["task", "dst"], "left_semi")
+        return self.led_ads.join(near.select("task", F.col("src").alias("leader")), ["task", "leader"], "left_semi").select("task", "ad")
 
     @cached_property
     def recent_unlabeled(self) -> DataFrame:

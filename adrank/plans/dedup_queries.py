@@ -102,7 +102,7 @@ def similarity_band(spark: SparkSession, tables_dir: str, thr: float = 0.5, band
     data = AdData(spark, tables_dir)
     d = data.params.dedup
     pairs = neardup.url_pairs(
-        neardup.similar_pairs(data.weights, thr, d.prefix_margin, band=band, prefix_ready=(thr == d.threshold)))
+        neardup.similar_pairs(data.weights, thr, d.prefix_margin, band=band))
     texts = data.task_ads.select("task", "url", "description")
     return (
         pairs.join(texts.select("task", F.col("url").alias("url_a"), F.col("description").alias("description_a")), ["task", "url_a"])

@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from adrank.operators import neardup
-from adrank.params import english_stop_words
+from adrank.params import DedupParams, english_stop_words
 
 WORDS = ("alpha bravo charlie delta echo foxtrot golf hotel india juliet kilo lima mike november oscar papa").split()
 
@@ -82,3 +82,25 @@ def test_prefix_join_equals_brute_force(spark):
     approx = {(r["ad_a"], r["ad_b"]) for r in neardup.verify_pairs(neardup.minhash_candidates(w), w, 0.5).collect()}
     assert approx <= set(brute)
     assert len(approx) >= 0.9 * len(brute)
+
+
+def test_a_gram_that_all_ads_share_makes_few_candidates(spark):
+    # Made-up ads: 400 different texts with one common sentence at the end, 30 equal ones, and near copies of a few.
+    rnd = random.Random(8)
+    common = "apply today through our careers page"
+    texts = [" ".join(f"w{rnd.randrange(5000)}" for _ in range(30)) + " " + common for _ in range(400)]
+    texts += ["equal advert text sold many times over " + common] * 30 + [t.replace(" w", " x", 2) for t in texts[:20]]
+    ads = ads_frame(spark, texts)
+    params = DedupParams(min_df_cutoff=1000)
+    post = neardup.trigram_postings(ads, english_stop_words(), params)
+    w = neardup.tfidf_weights(post, neardup.gram_frequencies(post, neardup.document_counts(ads), params)).cache()
+    vec = {}
+    for r in w.collect():
+        vec.setdefault(r["ad"], {})[r["gram"]] = r["weight"]
+    brute = {(a, b) for a, b in itertools.combinations(sorted(vec), 2) if sum(x * vec[b].get(g, 0.0) for g, x in vec[a].items()) > 0.5}
+    found = [(r["ad_a"], r["ad_b"]) for r in neardup.similar_pairs(w).collect()]
+    assert len(found) == len(set(found)) and set(found) == brute and len(brute) >= 435 + 20
+    leading = w.join(neardup.twins(w).where("ad = leader").select("task", "ad"), ["task", "ad"], "left_semi")
+    candidates = neardup.candidate_pairs(leading, 0.5, 1e-9)
+    assert candidates.count() < 100  # all pairs of ads with the common sentence: about 88,000
+    assert candidates.exceptAll(neardup.candidate_pairs(leading, 0.5, 1e-9, block=50)).count() == 0
