@@ -18,12 +18,12 @@ from adrank.functions import keywords as kw
 from adrank.functions.text import (days_age, normalize_description, salary_high, salary_low, text_length,
                                    years_experience)
 from adrank.operators import neardup
-from adrank.operators.keep_last import keep_last
+from adrank.operators.keep_last import keep_last, last_rows
 from adrank.operators.ranks import value_ranks, avg_rank_col
 from adrank.params import KEYWORD_LISTS, RankParams, english_stop_words
 from adrank.session import reliable_checkpoint
 from adrank.sources import labels as label_src
-from adrank.sources.snapshots import LINE_KEY, clean_lines, scrape_order_rank, with_crawl_date
+from adrank.sources.snapshots import LINE_KEY, clean_lines, is_header, scrape_order_rank, with_crawl_date
 from adrank.sources.tables import read_table
 from adrank.sources.tasks import task_config
 
@@ -72,11 +72,6 @@ class AdData:
         """One row per line (copies and header lines removed), with crawl_date."""
         return with_crawl_date(clean_lines(self.raw_snapshots, dedup=True))
 
-    @cached_property
-    def lines_with_copies(self) -> DataFrame:
-        """Header-free lines that may still hold copies; for per-ad aggregations that absorb them."""
-        return with_crawl_date(clean_lines(self.raw_snapshots, dedup=False))
-
     @cached_property
     def ranked_lines(self) -> DataFrame:
         """Lines with their scrape-order rank."""
@@ -128,8 +123,11 @@ class AdData:
         """Per task, the last relevant line with a description of every url, in file order.
 
         ``ad`` is the ad's key within its task; lines without a url make one ad."""
-        rel = self.relevant(self.lines_with_copies).where(F.col("description").isNotNull())
-        ads = keep_last(rel, ["task", "url"], FILE_ORDER, AD_COLUMNS).withColumn("ad", neardup.ad_key("url"))
+        place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+        lines = self.raw_snapshots.withColumns(place)
+        lines = lines.where(F.col("description").isNotNull() & ~is_header(lines))
+        ads = last_rows(self.relevant(with_crawl_date(lines)), ["task", "url"], FILE_ORDER, list(place)) \
+            .select("task", "url", *AD_COLUMNS, neardup.ad_key("url").alias("ad"))
         # Spread the ads over all shuffle partitions before the text work (tokenising is CPU
         # heavy, and adaptive execution would otherwise merge small partitions into few).
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ from adrank.params import EXPECTED_ADS_PER_SEARCH_URL
 from adrank.plans.context import AdData
 from adrank.plans.reference_sql import with_lines
 from adrank.session import fresh_path
-from adrank.sources.snapshots import LINE_COLUMNS, TEXT_COLUMNS, clean_lines, lines_of_files, union_formats, write_landed
+from adrank.sources.snapshots import LINE_COLUMNS, TEXT_COLUMNS, clean_lines, lines_of_files, write_landed
 from adrank.sources.tables import read_table
 
 LANDED_SCHEMA = T.StructType([
@@ -60,13 +60,11 @@ def union_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of old and new file formats stacked by column name; missing columns are null.
 
     Old-format lines carry the ``download_*`` transport columns and no ``depth``; new-format
-    lines carry ``depth``. Each format is projected on its own columns, then stacked by name.
+    lines carry ``depth``. The stored table holds both, so one scan brings them into one shape.
     """
     raw = AdData(spark, tables_dir).raw_snapshots
-    old_fmt = F.col("download_slot").isNotNull() | F.col("download_latency").isNotNull()
-    old = raw.where(old_fmt).drop("depth")
-    new = raw.where(~old_fmt).drop("download_latency", "download_slot")
-    return clean_lines(union_formats([old, new]), dedup=True).select(*LINE_COLUMNS)
+    old = F.col("download_slot").isNotNull() | F.col("download_latency").isNotNull()
+    return clean_lines(raw.withColumn("depth", F.when(~old, F.col("depth"))), dedup=True).select(*LINE_COLUMNS)
 
 
 def snapshot_date_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

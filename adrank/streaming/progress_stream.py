@@ -16,9 +16,8 @@ from adrank.params import EXPECTED_ADS_PER_SEARCH_URL
 from adrank.plans.reference_sql import with_lines
 from adrank.session import fresh_path
 from adrank.sources.snapshots import is_header
-from adrank.sources.tables import read_table
+from adrank.sources.tables import SNAPSHOT_SCHEMA, read_table
 from adrank.streaming.distinct_counts import distinct_counts, totals
-from adrank.streaming.snapshot_stream import SNAPSHOT_SCHEMA
 from adrank.streaming.store import MergeLog, reader as _reader, stream_source
 
 

@@ -18,18 +18,9 @@ from adrank.operators.keep_last import keep_last
 from adrank.plans.reference_sql import with_lines
 from adrank.session import fresh_path
 from adrank.sources.snapshots import is_header
+from adrank.sources.tables import SNAPSHOT_SCHEMA
 from adrank.streaming.store import MergeLog, stream_source
 
-SNAPSHOT_SCHEMA = T.StructType([
-    T.StructField("task", T.StringType()), T.StructField("scraped_file", T.StringType()),
-    T.StructField("row_idx", T.LongType()), T.StructField("title", T.StringType()),
-    T.StructField("url", T.StringType()), T.StructField("salary", T.StringType()),
-    T.StructField("date", T.StringType()), T.StructField("company", T.StringType()),
-    T.StructField("description", T.StringType()), T.StructField("raw_description", T.StringType()),
-    T.StructField("search_url", T.StringType()), T.StructField("depth", T.IntegerType()),
-    T.StructField("download_latency", T.DoubleType()), T.StructField("download_slot", T.StringType()),
-    T.StructField("landed_at", T.TimestampType()),
-])
 STORED_COLUMNS = ["scraped_file", "row_idx", "crawl_date", "title", "salary", "date", "company", "description",
                   "search_url", "depth"]
 

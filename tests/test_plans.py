@@ -23,3 +23,15 @@ def test_queue_limits_per_task_before_shuffle(spark, sf001):
 def test_scan_prunes_columns(spark, sf001):
     plan = physical(feature_queries.keyword_counts(spark, sf001))
     assert "download_latency" not in plan and "landed_at" not in plan
+
+
+def test_keep_last_sorts_no_texts(spark, sf001):
+    import re
+
+    from adrank.operators.keep_last import last_rows
+
+    lines = spark.read.parquet(f"{sf001}/ad_snapshots.parquet").selectExpr("*", "_metadata.row_index AS _row")
+    plan = physical(last_rows(lines, ["task", "url"], ["scraped_file", "row_idx"], ["_row"]))
+    assert "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+    sorts = re.findall(r"Sort \[.*|SortAggregate\(.*", plan)
+    assert not any("description" in s for s in sorts)
