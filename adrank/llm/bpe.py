@@ -211,7 +211,10 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, text: str = "text")
     vocabulary = spark.sparkContext.broadcast(open(vocabulary_file, encoding="utf-8").read())
 
     def start():
-        bpe = RankArrayBpe(vocabulary.value)
+        # Worker processes keep a broadcast value for later tasks, and with it what the encoder has learnt.
+        if not hasattr(vocabulary, "encoder"):
+            vocabulary.encoder = RankArrayBpe(vocabulary.value)
+        bpe = vocabulary.encoder
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             ids = pa.array(bpe.encode(texts_of(batch, text)), pa.binary())
