@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator
 
@@ -39,6 +40,14 @@ def map_slices(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], pa.
     return df.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks of this worker process have freed, where the C library can."""
+    gc.collect()
+    library = ctypes.CDLL(None)
+    if hasattr(library, "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def keep_rows(df: DataFrame, start: Callable[[], Callable[[str], bool]], text: str = "text") -> DataFrame:
     """The rows of ``df`` whose text passes, with all their columns; ``start`` runs once per task and returns the test."""
 

@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructType
 
-from adrank.llm.batches import map_slices, record, table, texts_of
+from adrank.llm.batches import map_slices, record, release_memory, table, texts_of
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BARE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -213,6 +213,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, text: str = "text")
     def start():
         # Worker processes keep a broadcast value for later tasks, and with it what the encoder has learnt.
         if not hasattr(vocabulary, "encoder"):
+            release_memory()
             vocabulary.encoder = RankArrayBpe(vocabulary.value)
         bpe = vocabulary.encoder
 
