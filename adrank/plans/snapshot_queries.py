@@ -67,10 +67,39 @@ def union_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_lines(raw.withColumn("depth", F.when(~old, F.col("depth"))), dedup=True).select(*LINE_COLUMNS)
 
 
-def snapshot_date_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of listed tasks whose crawl day is on or after the task's relevance date."""
+def relevant_days(landed: DataFrame, tasks: DataFrame) -> DataFrame:
+    """(task, crawl_date, relevance_date) of the landed table's folders that are recent enough for their task.
+
+    Only folder names are looked at, not lines. The list is stored, so that Spark knows its size and can
+    send a short one to the scan of the landed table before that starts.
+    """
+    days = landed.select("task", "crawl_date").distinct().join(tasks.select("task", "relevance_date"), "task")
+    path = fresh_path(landed.sparkSession, "crawl-days")
+    days.write.parquet(path)
+    return landed.sparkSession.read.schema(days.schema).parquet(path).where("crawl_date >= relevance_date")
+
+
+def lines_of_days(landed: DataFrame, days: DataFrame) -> DataFrame:
+    """The landed lines of the listed (task, crawl_date); other folders are not read.
+
+    Both columns are compared as one value: compared apart, a day that any task needs would be read for all.
+    """
+    folder = F.concat(F.col("crawl_date").cast("string"), "task")
+    return landed.join(days.select(folder.alias("_folder")), folder == F.col("_folder"), "left_semi")
+
+
+def snapshot_date_filter(spark: SparkSession, tables_dir: str, landed_path: str | None = None) -> DataFrame:
+    """Lines of listed tasks whose crawl day is on or after the task's relevance date.
+
+    With ``landed_path``, a table written by ``snapshot_ingest``, old crawl days are skipped unread;
+    otherwise the raw lines are cleaned and filtered.
+    """
     data = AdData(spark, tables_dir)
-    return data.relevant_lines.select("task", "scraped_file", "row_idx", "crawl_date", "url")
+    lines = data.relevant_lines
+    if landed_path:
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
+        lines = lines_of_days(landed, relevant_days(landed, data.tasks))
+    return lines.select("task", "scraped_file", "row_idx", "crawl_date", "url")
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
