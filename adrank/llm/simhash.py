@@ -7,8 +7,9 @@ A vantage-point tree splits fingerprints by their Hamming distance to a chosen p
 goes one way, the far half the other. By the triangle inequality two fingerprints within k bits
 differ by at most k in that distance, so a link across the split lies in a narrow band beside the
 boundary. Points in the band on one side also visit the other. The upper levels, fitted on a
-bounded sample, deal the fingerprints into shards; inside a shard the same split goes on until few
-enough are left to compare all. The sample decides only how even the shards are, not what is found.
+bounded sample, deal the fingerprints into shards. Shards that are still crowded are split again, all
+at once and each by a sample of its own; inside a shard the same split goes on until few enough are
+left to compare all. The samples decide only how even the shards are, not what is found.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SEED = 42
 SHARD = 20_000  # fingerprints to a shard, about
 SAMPLE = 32_768  # fingerprints that the upper tree is fitted on, at most about twice as many
+CROWDED = 200_000  # a shard with more fingerprints is split again
 LEAF = 512  # fingerprints that are compared with each other
 
 
@@ -142,7 +144,36 @@ def shard_tree(sample: np.ndarray, levels: int, max_bits: int) -> list[Split | N
     return nodes
 
 
-def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
+def split_crowded(shards: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame:
+    """Split each shard of more than ``crowded`` fingerprints until it has fewer, or is too dense to part.
+
+    ``shards``: a stored table (shard, fingerprint) whose shards are numbered like the nodes of a binary heap.
+    Every round halves all crowded shards together, so rounds grow with the logarithm of the largest one.
+    """
+    def choose(sample: pa.Table) -> pa.Table:
+        split = Split(sample.column("fingerprint").to_numpy().view(np.uint64), max_bits)
+        found = pa.table({
+            "shard": sample.column("shard").slice(0, 1), "point": [int(split.point.view(np.int64))],
+            "near_to": pa.array([split.radius + max_bits * (not split.near_visits)], pa.int32()),
+            "far_from": pa.array([split.radius - max_bits * bool(split.near_visits)], pa.int32())})
+        return found if split.larger <= 0.9 else found.slice(0, 0)
+
+    while True:
+        sizes = shards.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded)
+        every = F.greatest(F.lit(1), F.floor(F.col("n") / 2048))
+        sample = shards.join(sizes, "shard").where(F.pmod(F.xxhash64("fingerprint", "shard"), every) == 0)
+        splits = stored(sample.select("shard", "fingerprint").groupBy("shard").applyInArrow(
+            choose, "shard bigint, point bigint, near_to int, far_from int"), "splits")
+        if splits.isEmpty():
+            return shards
+        bits = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("point")))
+        sides = F.array_compact(F.array(F.when(F.col("point").isNull(), F.col("shard")),
+                                        F.when(bits <= F.col("near_to"), F.col("shard") * 2),
+                                        F.when(bits > F.col("far_from"), F.col("shard") * 2 + 1)))
+        shards = stored(shards.join(splits, "shard", "left").select(F.explode(sides).alias("shard"), "fingerprint"), "shards")
+
+
+def near_links(distinct: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame:
     """Links (a, b) between rows of ``distinct`` (fingerprint) that connect all within ``max_bits``."""
     spark, n = distinct.sparkSession, distinct.count()
     levels = min(max(0, (n // SHARD).bit_length()), (SAMPLE // 64).bit_length() - 1)
@@ -161,7 +192,7 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
                     if split is not None:
                         near[own], far[own] = split.sides(points[own])
                 points, shard = np.concatenate([points[near], points[far]]), np.concatenate([2 * shard[near], 2 * shard[far] + 1])
-            return record({"shard": shard.astype(np.int32), "fingerprint": points.view(np.int64)})
+            return record({"shard": shard.astype(np.int64) + 2**levels, "fingerprint": points.view(np.int64)})
 
         return step
 
@@ -170,8 +201,8 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
         found = [*linked(points, max_bits), (points[:0], points[:0])]
         return pa.table({c: np.concatenate([f[i] for f in found]).view(np.int64) for i, c in enumerate("ab")})
 
-    shards = map_slices(distinct, route, "shard int, fingerprint bigint")
-    return shards.groupBy("shard").applyInArrow(links, "a bigint, b bigint")
+    shards = stored(map_slices(distinct, route, "shard bigint, fingerprint bigint"), "shards")
+    return split_crowded(shards, max_bits, crowded).groupBy("shard").applyInArrow(links, "a bigint, b bigint")
 
 
 def fingerprints(docs: DataFrame, shingle: int, *keys: str) -> DataFrame:

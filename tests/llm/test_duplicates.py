@@ -100,3 +100,20 @@ def test_tree_search_connects_what_brute_force_connects(dense, monkeypatch):
     x, y = (np.searchsorted(points, side) for side in links)
     found = simhash.spread_smallest(np.arange(len(points)), lambda: [(x, y), (y, x)])
     assert (found == wanted).all()
+
+
+def test_crowded_shards_are_split_again_and_lose_no_link(spark):
+    random_ = np.random.default_rng(11)
+    base = random_.integers(0, 2**64, 900, dtype=np.uint64)
+    flips = np.bitwise_or.reduce(np.uint64(1) << random_.integers(0, 64, (2, 3000), dtype=np.uint64), axis=0)
+    points = np.unique(base[random_.integers(0, 900, 3000)] ^ flips)
+    rows = spark.createDataFrame([(1, int(p)) for p in points.view(np.int64)], "shard long, fingerprint long")
+    sizes = [r["count"] for r in simhash.split_crowded(rows, 2, 700).groupBy("shard").count().collect()]
+    assert len(sizes) > 4 and max(sizes) <= 700 and sum(sizes) >= len(points)
+
+    a, b = np.nonzero(np.bitwise_count(points[:, None] ^ points[None, :]) <= 2)
+    wanted = simhash.spread_smallest(np.arange(len(points)), lambda: [(a, b)])
+    links = np.array([tuple(r) for r in simhash.near_links(rows.select("fingerprint"), 2, 700).collect()], np.int64).view(np.uint64)
+    x, y = (np.searchsorted(points, links[:, side]) for side in (0, 1))
+    found = simhash.spread_smallest(np.arange(len(points)), lambda: [(x, y), (y, x)])
+    assert (found == wanted).all() and len(np.unique(wanted)) < len(points)
