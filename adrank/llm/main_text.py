@@ -7,6 +7,8 @@ the nearest decided blocks; the section that holds the block speaks before its n
 
 Parts that a page itself marks as something else (menus, headers, footers, sidebars, notices,
 adverts, forms, comments) hold no main text and are left out before, as are scripts and styles.
+Some pages wrap everything in such a part, though, as in one big form. Where a page has no article
+elsewhere, the article inside a wrapper is taken, and without any article the text of a form.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +41,7 @@ BLOCK_TAGS = frozenset("""
     h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th
     thead title tr ul
 """.split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SECTION_TAGS = frozenset("article main section body td".split())
 LEFT_OUT_TAGS = frozenset("""
     applet aside audio button canvas datalist dialog footer form head header iframe menu nav noscript object select svg
@@ -50,8 +54,12 @@ LEFT_OUT_NAMES = re.compile(r"""(?xi) (?:^|[\s_-]) (?:
     masthead|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|
     recommended|comments?|disqus|replies|respond|login|search
     ) (?:$|[\s_-])""")
+#: Parts that may also wrap a whole page; an article inside them can still be the page's own.
+WRAPPER_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:nav|menu|sidebar|side-bar|widget|header|masthead|footer|modal|search)(?:$|[\s_-])")
+#: Names like "no-sidebar" tell how a page is laid out, not what an element holds.
+LAYOUT_FLAGS = re.compile(r"(?i)(?<![\w-])(?:no|without|with|has)[_-][\w-]+")
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog alertdialog menu menubar".split())
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 SPACE = re.compile(r"\s+")
 
@@ -63,23 +71,51 @@ class BlockRules:
     stop_share: float = 0.1  # of a block's words
 
 
-def is_left_out(tag: str, attributes: str) -> bool:
-    """Whether an element is marked as something other than main text."""
-    if tag in LEFT_OUT_TAGS:
-        return True
+#: How far an element is left out.
+OPEN, FORM, WRAPPER, CLOSED = range(4)
+
+
+def left_out(tag: str, attributes: str) -> int:
+    """How far an element is marked as something other than main text: not at all, as a form, as a
+    part that may also wrap the page, or for good."""
+    if tag in LEFT_OUT_TAGS and tag != "form":
+        return CLOSED
+    unmarked = FORM if tag == "form" else OPEN
     if "=" not in attributes and "hidden" not in attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return unmarked
     values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}"
-    return "hidden" in values or values.get("role", "").lower() in LEFT_OUT_ROLES or bool(LEFT_OUT_NAMES.search(names))
+    if "hidden" in values or values.get("role", "").lower() in LEFT_OUT_ROLES:
+        return CLOSED
+    names = LAYOUT_FLAGS.sub("", f"{values.get('class', '')} {values.get('id', '')}")
+    if not LEFT_OUT_NAMES.search(names):
+        return unmarked
+    return CLOSED if LEFT_OUT_NAMES.search(WRAPPER_NAMES.sub(" ", names)) else WRAPPER
+
+
+class Block(NamedTuple):
+    text: str
+    links: float  # share of its characters in links
+    section: int  # number of the section that holds it
+    article: bool  # whether that is an article
+    heading: bool
+    within: int  # OPEN, or the kind of left-out part around it or its article
+
 
+class Element(NamedTuple):
+    tag: str
+    hidden: int  # how far its text is left out
+    section: int = 0
+    article: bool = False
+    within: int = OPEN
 
-def blocks_of(html: str) -> list[tuple[str, float, int, bool]]:
-    """(text, share of characters in links, number of its section, whether that is an article) per block, in page order.
+
+def blocks_of(html: str) -> list[Block]:
+    """The blocks of a page in page order, but for those that are left out for good.
 
     Forgiving like a browser: unclosed and stray tags are fine, and a closing tag closes what it holds.
     """
-    blocks, open_tags = [], []  # open_tags: (tag, left out, section, article)
+    blocks: list[Block] = []
+    open_tags = [Element("", OPEN)]  # the first stands for the page and is never closed
     parts: list[str] = []
     opened: Counter[str] = Counter()
     linked = in_link = sections = at = 0
@@ -88,14 +124,14 @@ def blocks_of(html: str) -> list[tuple[str, float, int, bool]]:
         nonlocal linked
         text = SPACE.sub(" ", "".join(parts)).strip()
         if text:
-            _, _, section, article = open_tags[-1] if open_tags else ("", False, 0, False)
-            blocks.append((text, min(1.0, linked / len(text)), section, article))
+            tag, _, section, article, within = open_tags[-1]
+            blocks.append(Block(text, min(1.0, linked / len(text)), section, article, tag in HEADINGS, within))
         parts.clear()
         linked = 0
 
     def add(raw: str) -> None:
         nonlocal linked
-        if raw and not (open_tags and open_tags[-1][1]):
+        if raw and open_tags[-1].hidden <= FORM:
             text = unescape(raw)
             parts.append(text)
             linked += len(text) if in_link else 0
@@ -114,8 +150,8 @@ def blocks_of(html: str) -> list[tuple[str, float, int, bool]]:
         if match[1]:
             if tag == "a":
                 in_link = 0
-            while opened[tag] and open_tags:
-                closed = open_tags.pop()[0]
+            while opened[tag]:
+                closed = open_tags.pop().tag
                 opened[closed] -= 1
                 if closed == tag:
                     break
@@ -127,33 +163,48 @@ def blocks_of(html: str) -> list[tuple[str, float, int, bool]]:
         elif tag == "br":
             add(" ")
         elif tag not in VOID_TAGS and (tag in BLOCK_TAGS or tag in LEFT_OUT_TAGS or "=" in match[3]):
-            if tag == "p" and open_tags and open_tags[-1][0] == "p":
-                opened[open_tags.pop()[0]] -= 1
-            _, left_out, section, article = open_tags[-1] if open_tags else ("", False, 0, False)
+            if tag == "p" and open_tags[-1].tag == "p":
+                opened[open_tags.pop().tag] -= 1
+            _, around, section, article, within = open_tags[-1]
+            # A header inside an article holds its title.
+            hidden = around if tag == "header" and article else max(around, left_out(tag, match[3]))
+            if hidden == FORM:
+                within = FORM
             if tag in SECTION_TAGS:
                 sections += 1
-                section, article = sections, article or tag in ("article", "main")
-            # A header inside an article holds its title.
-            marked = is_left_out(tag, match[3]) and not (tag == "header" and article)
-            if marked and not left_out:
+                section = sections
+            if tag in ("article", "main"):
+                article = True
+                if hidden in (FORM, WRAPPER):
+                    hidden, within = OPEN, WRAPPER
+            if hidden > max(around, FORM):
                 flush()
-            open_tags.append((tag, left_out or marked, section, article))
+            open_tags.append(Element(tag, hidden, section, article, within))
             opened[tag] += 1
     flush()
     return blocks
 
 
-def first_pass(text: str, links: float, rules: BlockRules) -> bool | None:
+def first_pass(block: Block, rules: BlockRules) -> bool | None:
     """True: text, False: boilerplate, None: undecided."""
-    if links > rules.link_share:
-        return False
-    if len(text) < rules.text_chars:
+    if block.links > rules.link_share:
+        return None if block.heading and block.article else False  # the headline of an article may link to it
+    if len(block.text) < rules.text_chars:
         return None
-    words = text.lower().split()
+    words = block.text.lower().split()
     stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
     return True if stops >= rules.stop_share * len(words) else None
 
 
+def candidates(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks outside wrappers; where these hold neither an article nor a text, also those inside."""
+    for inside in ((OPEN,), (OPEN, WRAPPER), (OPEN, WRAPPER, FORM)):
+        chosen = [b for b in blocks if b.within in inside]
+        if any(b.article or first_pass(b, rules) for b in chosen):
+            return chosen
+    return [b for b in blocks if b.within == OPEN]
+
+
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of main text, joined by line breaks.
 
@@ -161,23 +212,23 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     has none, it is text inside an article, and elsewhere takes the label of the nearest block of all
     (text, if two are equally near or none is decided).
     """
-    blocks = blocks_of(html)
-    labels = [first_pass(text, links, rules) for text, links, _, _ in blocks]
+    blocks = candidates(blocks_of(html), rules)
+    labels = [first_pass(block, rules) for block in blocks]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, after = [], 0
-    for i, (text, _, section, article) in enumerate(blocks):
+    for i, block in enumerate(blocks):
         while after < len(decided) and decided[after] < i:
             after += 1
         label = labels[i]
         if label is None:
             near = decided[max(0, after - 1):after + 1]
-            own = [j for j in near if blocks[j][2] == section]
+            own = [j for j in near if blocks[j].section == block.section]
             if own:
                 label = any(labels[j] for j in own)
             else:
-                label = article or not near or labels[min(near, key=lambda j: (abs(j - i), not labels[j]))]
+                label = block.article or not near or labels[min(near, key=lambda j: (abs(j - i), not labels[j]))]
         if label:
-            kept.append(text)
+            kept.append(block.text)
     return "\n".join(kept)
 
 

@@ -26,6 +26,19 @@ def test_notices_with_and_without_edits():
     assert spans("submit licenses, accby, nothing") == [] and spans("") == []
 
 
+def test_many_notices_in_one_text_take_linear_time():
+    import time
+
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        found = spans("filler words, mit license " * n)
+        assert [f[1] for f in found] == list(range(2, 4 * n, 4))
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 20 * seconds(10_000) + 1
+
+
 def test_notices_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "MIT License " * 3, 0), (2, "MIT License " * 3, 0)], "doc_id long, text string, spans int")
     assert [(r["n_words"], len(r["spans"])) for r in licenses.license_notices(docs).collect()] == [(0, 0), (6, 3), (6, 3)]
@@ -92,6 +105,32 @@ def test_main_text_of_a_page():
     assert main_text("<p>" * 20_000 + "deep" + "<div>" * 20_000) == "deep"
 
 
+TEXT = "The story is long, and it has many of the words that we know, with all that is in it and around it."
+
+
+@pytest.mark.parametrize("page,wanted", [
+    (f"<form id=page><div class=menu>Home</div><article><p>{TEXT}</article><input></form>", TEXT),
+    (f"<form id=page><div><p>{TEXT}</div></form>", TEXT),
+    (f"<div class='no-sidebar'><p>{TEXT}</div>", TEXT),
+    (f"<div class='page with-header'><article><p>{TEXT}</article></div>", TEXT),
+    (f"<div id=search-main><main><p>{TEXT}</main></div>", TEXT),
+    (f"<article><h1><a href=/1>Headline</a></h1><p>{TEXT}</article>", f"Headline\n{TEXT}"),
+    (f"<article><p class=it's>Short.</p><p>{TEXT}</article>", f"Short.\n{TEXT}"),
+    ("<form>Search <input></form><nav>Home</nav>", ""),
+    # What is marked stays out when the page has an article elsewhere.
+    (f"<article><p>{TEXT}</article><div class=sidebar><article>{TEXT}</article></div><form>{TEXT}</form>", TEXT),
+    (f"<div class=comments><article>{TEXT}</article></div>", ""),
+])
+def test_wrapped_articles_are_found(page, wanted):
+    assert main_text(page) == wanted
+
+
+def test_block_rules_remove_what_no_markup_tells():
+    menu = "<div><a href=/1>News</a> | <a href=/2>Sport</a> | <a href=/3>Weather</a></div>"
+    page = f"<body>{menu}<div>Big sale!</div>{menu}<main><p>{TEXT}<p>Short one.</main>{menu}<div>Call us</div>{menu}"
+    assert main_text(page) == f"{TEXT}\nShort one."
+
+
 def test_archives_round_trip(spark):
     pages = [(3, "http://a/ü", "<p>same</p>"), (1, None, "<p>same</p>"), (2, "b\r\nc", "other " * 50_000), (5, "d", None), (6, "e", ""), (6, "e", "")]
     archives = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), fresh_path(spark, "warc"))
