@@ -71,14 +71,16 @@ class NoticeSearch:
         for number, starts in near.items():
             notice, label, errors, pattern = self.notices[number]
             done = -1
+            counted = blanks = 0
             for start in sorted(starts):
                 if start + len(notice) + errors < done:
                     continue
                 match = pattern.search(words, max(start - errors - 1, done - 1, 0), start + len(notice) + errors + 1)
                 while match:  # a window may hold one notice after the other
                     edits = sum(match.fuzzy_counts)
-                    first = words.count(" ", 0, match.start()) - 1
-                    found.append((notice, label, first, match[0].count(" ") + 1, edits))
+                    blanks += words.count(" ", counted, match.start())  # matches come in text order
+                    counted = match.start()
+                    found.append((notice, label, blanks - 1, match[0].count(" ") + 1, edits))
                     done = match.end()
                     match = pattern.search(words, done, start + len(notice) + errors + 1)
         return sorted(set(found), key=lambda s: (s[2], s[0]))
