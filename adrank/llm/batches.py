@@ -35,19 +35,25 @@ def map_slices(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], pa.
                 if out is not None and out.num_rows:
                     yield out
         gc.enable()
-        pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
+        return_freed()
 
     return df.mapInArrow(run, schema)
 
 
-def release_memory() -> None:
-    """Give back what earlier tasks of this worker process have freed, where the C library can."""
-    gc.collect()
+def return_freed() -> None:
+    """Give freed memory back at the end of a task, as its worker process lives on, busy or idle."""
+    pa.default_memory_pool().release_unused()
     library = ctypes.CDLL(None)
     if hasattr(library, "malloc_trim"):
         library.malloc_trim(0)
 
 
+def release_memory() -> None:
+    """Free what earlier tasks of this worker process have left behind, reference cycles too."""
+    gc.collect()
+    return_freed()
+
+
 def keep_rows(df: DataFrame, start: Callable[[], Callable[[str], bool]], text: str = "text") -> DataFrame:
     """The rows of ``df`` whose text passes, with all their columns; ``start`` runs once per task and returns the test."""
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.llm.batches import record, stored, table
+from adrank.llm.batches import record, return_freed, stored, table
 from adrank.llm.rowstore import PART, ROW, RowStore
 
 DIGEST = "_text_sha256"
@@ -126,6 +126,7 @@ def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 last |= {"keep_id": first["keep_id"], "keep_row": first["keep_row"], "group_size": last["group_size"] + row["group_size"]}
     if last is not None:
         yield done(last)
+    return_freed()
 
 
 def stored_by_text(docs: DataFrame) -> RowStore:

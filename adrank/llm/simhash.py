@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.llm.batches import map_slices, record, stored, table, texts_of
+from adrank.llm.batches import map_slices, record, return_freed, stored, table, texts_of
 from adrank.llm.rowstore import PART, ROW, RowStore
 from adrank.operators.graph import components
 
@@ -199,7 +199,9 @@ def near_links(distinct: DataFrame, max_bits: int, crowded: int = CROWDED) -> Da
     def links(shard: pa.Table) -> pa.Table:
         points = np.unique(shard.column("fingerprint").to_numpy()).view(np.uint64)
         found = [*linked(points, max_bits), (points[:0], points[:0])]
-        return pa.table({c: np.concatenate([f[i] for f in found]).view(np.int64) for i, c in enumerate("ab")})
+        links = pa.table({c: np.concatenate([f[i] for f in found]).view(np.int64) for i, c in enumerate("ab")})
+        return_freed()
+        return links
 
     shards = stored(map_slices(distinct, route, "shard bigint, fingerprint bigint"), "shards")
     return split_crowded(shards, max_bits, crowded).groupBy("shard").applyInArrow(links, "a bigint, b bigint")
