@@ -1,4 +1,4 @@
-"""Removal of passages that an earlier document has as well, found by a suffix sort that compares by hash.
+"""Removal of passages that an earlier document has as well, found by a suffix sort.
 
 A passage repeats if 50 bytes of it do. Texts stay where they are stored, and three scans decide:
 
@@ -6,9 +6,8 @@ A passage repeats if 50 bytes of it do. Texts stay where they are stored, and th
    equal anchors. Parts exchange their anchors as Golomb-coded hashes and learn which ones other documents
    have too. On ordinary text that leaves a small share of the bytes.
 2. What is left is cut into segments, runs of strings with one anchor. Each part sends each segment once
-   to the anchor's owner. The owner sorts all suffixes of an anchor's segments: prefix polynomial hashes
-   give the common beginning of two suffixes by binary search, so that a comparison takes a few steps
-   however much they share. Equal strings lie side by side then; their bytes are compared, and the smallest
+   to the anchor's owner. The owner sorts all suffixes of an anchor's segments, 8 bytes at a time: those that
+   are equal so far are sorted by their next 8 bytes. Equal strings lie side by side then, and the smallest
    document that has them is known.
 3. The answers go back to the parts, which cut the repeated bytes out.
 
@@ -27,13 +26,13 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.llm.batches import record, table
+from adrank.llm.batches import record, return_freed, table
 from adrank.llm.exact_dedup import MESSAGE, PER_OWNER, golomb_decode, golomb_encode
 from adrank.llm.rowstore import PART, RowStore
-from adrank.session import fresh_path
+from adrank.session import fresh_path, shuffles_dropped
 
 LENGTH, ANCHOR = 50, 24
-PIECE = 2**20  # bytes handled at once; longer texts go through in overlapping pieces
+PIECE = 2**18  # bytes handled at once; longer texts go through in overlapping pieces
 BLOCK = 2**18  # suffixes sorted at once, unless one anchor has more
 FREQUENT = 64  # an anchor is frequent in more than one of 64 documents: few can be, whatever the number of documents
 EVERYONE = -1  # the part whose mail all tasks read
@@ -80,80 +79,46 @@ class Hashed:
 
 
 class Suffixes:
-    """Suffixes of ``text`` at ``starts``, compared by their first 50 bytes."""
+    """Suffixes of ``text`` at ``starts``, compared by their first 50 bytes, 8 of them at a time."""
+
+    STEPS = [*range(0, LENGTH - 8, 8), LENGTH - 8]  # the last 8 bytes may overlap with those before, which are equal by then
 
     def __init__(self, text: Hashed, starts: np.ndarray):
-        self.text, self.starts = text, starts
-        windows = np.lib.stride_tricks.sliding_window_view(text.bytes, 8)
-        self.head = np.ascontiguousarray(windows[starts]).view(">u8").ravel().astype(U)
-
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the common beginning, by binary search over the hashes of beginnings."""
-        x, y = self.starts[a], self.starts[b]
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), LENGTH)
-        for _ in range(LENGTH.bit_length()):
-            middle = (low + high + 1) >> 1
-            same = self.text.of(x, middle) == self.text.of(y, middle)
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-            high = np.maximum(low, high)
-        return low
-
-    def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Is suffix ``a`` smaller than suffix ``b``? The first 8 bytes are compared as a number, the rest by hashes."""
-        x, y = self.head[a], self.head[b]
-        out = x < y
-        tie = np.flatnonzero(x == y)
-        if len(tie):
-            a, b = a[tie], b[tie]
-            n = self.common(a, b)
-            at = np.minimum(n, LENGTH - 1)
-            out[tie] = (n < LENGTH) & (self.text.bytes[self.starts[a] + at] < self.text.bytes[self.starts[b] + at])
-        return out
+        self.starts = starts
+        self.words = np.ndarray(max(0, len(text.bytes) - 7), ">u8", text.bytes, strides=(1,))
+
+    def word(self, items: np.ndarray, step: int) -> np.ndarray:
+        """8 bytes of each suffix as a number that orders like them."""
+        return self.words[self.starts[items] + step].astype(U)
 
     def sorted(self, group: np.ndarray) -> np.ndarray:
-        """Order of the suffixes inside their groups (neighbours with equal ``group``), by mergesort.
+        """Order of the suffixes inside their groups (neighbours with equal ``group``).
 
-        All pairs of runs are merged at once: each suffix finds its place in the other run by binary search.
+        Suffixes that are equal so far stay together and are sorted by their next 8 bytes; the others have their place.
         """
-        n = len(group)
-        order = np.arange(n)
-        first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if n else order
-        sizes = np.diff(np.append(first, n))
-        start, end = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
-        width = 1
-        while n and width < sizes.max():
-            at = np.flatnonzero(end - start > width)
-            run = (at - start[at]) // width
-            other = start[at] + (run ^ 1) * width
-            paired = other < end[at]
-            at, run, other = at[paired], run[paired], other[paired]
-            item, is_left = order[at], run % 2 == 0
-            low, high = np.zeros(len(at), np.int64), np.minimum(width, end[at] - other)
-            open_ = np.flatnonzero(low < high)
-            while len(open_):
-                middle = (low[open_] + high[open_]) >> 1
-                mine, theirs, left = item[open_], order[other[open_] + middle], is_left[open_]
-                smaller = self.before(np.where(left, theirs, mine), np.where(left, mine, theirs))
-                ahead = np.where(left, smaller, ~smaller)  # equal ones of the left run come first
-                low[open_] = np.where(ahead, middle + 1, low[open_])
-                high[open_] = np.where(ahead, high[open_], middle)
-                open_ = open_[low[open_] < high[open_]]
-            place = at + low - np.where(is_left, 0, width)
-            order[place] = item
-            width *= 2
+        order = np.arange(len(group))
+        at, tied = order, np.cumsum(np.diff(group, prepend=group[:1]) != 0)
+        for step in self.STEPS:
+            alone = np.diff(tied, prepend=-1, append=-1) != 0
+            open_ = ~(alone[1:] & alone[:-1])
+            at, tied = at[open_], tied[open_]
+            if not len(at):
+                break
+            items = order[at]
+            word = self.word(items, step)
+            sort = np.lexsort((word, tied))
+            order[at], word = items[sort], word[sort]
+            tied = np.cumsum((np.diff(tied, prepend=tied[:1]) != 0) | (word != np.concatenate([word[:1], word[:-1]])))
         return order
 
     def equal_runs(self, order: np.ndarray, group: np.ndarray) -> np.ndarray:
         """A number for each suffix in ``order``, the same for neighbours whose first 50 bytes are equal."""
-        a, b = order[:-1], order[1:]
-        near = np.flatnonzero((group[a] == group[b]) & (self.head[a] == self.head[b]))
-        near = near[self.common(a[near], b[near]) == LENGTH]
-        bytes_ = np.lib.stride_tricks.sliding_window_view(self.text.bytes, LENGTH)
-        same = np.zeros(len(order), bool)
-        for i in range(0, len(near), 2**16):
-            part = near[i:i + 2**16]
-            same[part + 1] = (bytes_[self.starts[a[part]]] == bytes_[self.starts[b[part]]]).all(axis=1)
-        return np.cumsum(~same)
+        near = np.flatnonzero(group[1:] == group[:-1])
+        for step in self.STEPS:
+            near = near[self.word(order[near], step) == self.word(order[near + 1], step)]
+        new = np.ones(len(order), bool)
+        new[near + 1] = False
+        return np.cumsum(new)
 
 
 def earlier_strings(segments: list[bytes], anchor: np.ndarray, first: np.ndarray) -> dict[int, list[tuple[int, int]]]:
@@ -193,6 +158,13 @@ def runs(values: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return begin, end - begin + 1
 
 
+def covered(begin: np.ndarray, size: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` places lie in any of the ranges."""
+    change = np.bincount(begin, minlength=n + 1)
+    change -= np.bincount(begin + size, minlength=n + 1)
+    return np.cumsum(change[:-1]) > 0
+
+
 class Chunk:
     """Pieces of texts, one after another, with the anchors of their 50-byte strings."""
 
@@ -229,14 +201,11 @@ class Chunk:
         begin, size = runs(self.anchors, self.whole)
         keep = among(self.anchors[begin], shared)
         begin, size = begin[keep], size[keep]
-        change = np.zeros(len(self.whole) + 1, np.int32)
-        np.add.at(change, begin, 1)
-        np.add.at(change, begin + size, -1)
-        suspect = np.cumsum(change[:-1]) > 0
+        suspect = covered(begin, size, len(self.whole))
         anchors = self.anchors
         if len(frequent):
             rank = self.short >> U(1)
-            under = np.flatnonzero(np.convolve(suspect, np.ones(LENGTH - ANCHOR + 1, np.int8)) > 0)
+            under = np.flatnonzero(covered(begin, size + LENGTH - ANCHOR, len(self.short)))
             rank[under[among(self.short[under], frequent)]] |= U(2**63)
             anchors = self.least(rank)
         begin, size = runs(anchors, suspect)
@@ -317,6 +286,8 @@ def anchor_messages(store: DataFrame, owners: int) -> DataFrame:
             rows += batch.num_rows
         if anchors:
             yield from coded(current, np.concatenate(anchors), np.concatenate(row), rows)
+        del anchors, row
+        return_freed()
 
     return store.select(PART, "text").mapInArrow(run, MESSAGE)
 
@@ -349,7 +320,8 @@ def shared_anchors(sent: DataFrame, owners: int, documents: int) -> DataFrame:
 def post(letters: DataFrame, parts: int, name: str) -> str:
     """Store ``letters`` in a folder for each part; returns where."""
     path = fresh_path(letters.sparkSession, name)
-    letters.repartition(parts, PART).write.partitionBy(PART).parquet(path)
+    with shuffles_dropped(letters.sparkSession):
+        letters.repartition(parts, PART).write.partitionBy(PART).parquet(path)
     return path
 
 
@@ -401,13 +373,15 @@ def sent_segments(store: DataFrame, shared: str) -> DataFrame:
                 doc = doc_of[chunk.row_of(begin)]
                 if len(begin):
                     seen.append((anchor, content, doc))
-                new = [i for i, key in enumerate(zip(anchor.tolist(), content.tolist())) if hash(key) not in sent and not sent.add(hash(key))]
+                new = [i for i, key in enumerate(key_of(anchor, content).tolist()) if key not in sent and not sent.add(key)]
                 if new:
                     data = chunk.text.bytes.tobytes()
                     yield rows(part, [anchor[new], content[new], doc[new].view(U), doc[new].view(U)],
                                [data[b:b + n + LENGTH - 1] for b, n in zip(begin[new].tolist(), size[new].tolist())])
         if seen:
             yield from documents_of(current, seen)
+        del known, sent, seen
+        return_freed()
 
     return store.select(PART, "text", "doc_id").mapInArrow(run, SEGMENT)
 
@@ -458,6 +432,8 @@ def answered_segments(sent: DataFrame, owners: int) -> DataFrame:
                 held, size = rows.slice(last).to_batches(), len(rows) - last
         if held:
             yield from answer(pa.Table.from_batches(held))
+        del held
+        return_freed()
 
     return sent.repartition(owners, "anchor").sortWithinPartitions("anchor", "content").mapInArrow(run, ANSWER)
 
@@ -508,19 +484,15 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
                 key = key_of(anchor, content)
                 hit = np.flatnonzero(among(key, keys))
                 begin, size, letter = begin[hit], size[hit], np.searchsorted(keys, key[hit])
-                change = np.zeros(len(chunk.text.bytes) + 1, np.int32)
                 later = place[chunk.row_of(begin)] > first[letter]
-                np.add.at(change, begin[later], 1)
-                np.add.at(change, begin[later] + size[later] + LENGTH - 1, -1)
-                for b, found in zip(begin[~later].tolist(), earlier.take(letter[~later]).to_pylist()):
-                    for start, n in np.frombuffer(found or b"", np.int32).reshape(-1, 2).tolist():
-                        change[b + start] += 1
-                        change[b + start + n + LENGTH - 1] -= 1
-                covered = np.cumsum(change[:-1]) > 0
+                found = [f or b"" for f in earlier.take(letter[~later]).to_pylist()]
+                inside = np.frombuffer(b"".join(found), np.int32).reshape(-1, 2)
+                start = np.repeat(begin[~later], np.array([len(f) for f in found], np.int64) // 8) + inside[:, 0]
+                gone = covered(np.concatenate([begin[later], start]), np.concatenate([size[later], inside[:, 1]]) + LENGTH - 1, len(chunk.text.bytes))
                 for row, at, end, length in zip(chunk.row.tolist(), chunk.at.tolist(), chunk.end.tolist(), np.diff(chunk.end, prepend=0).tolist()):
-                    if covered[end - length:end].any():
+                    if gone[end - length:end].any():
                         whole = repeated.setdefault(row, np.zeros(len(texts[row]), bool))
-                        whole[at:at + length] |= covered[end - length:end]
+                        whole[at:at + length] |= gone[end - length:end]
             results = [cut(t, repeated[i]) if i in repeated else (t, []) for i, t in enumerate(texts)]
             yield record({"doc_id": batch.column(2), "n_bytes": pa.array([len(t) for t in texts], pa.int64()),
                           "spans": pa.array([r[1] for r in results], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),

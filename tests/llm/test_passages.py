@@ -69,3 +69,13 @@ def test_suffixes_are_sorted_inside_their_groups():
     order = passages.Suffixes(passages.Hashed(text.encode()), starts).sorted(group)
     sort_key = lambda i: (group[i], text[starts[i]:starts[i] + 50])
     assert [sort_key(i) for i in order] == sorted(map(sort_key, range(700)))
+
+
+def test_suffix_sort_reads_every_8_bytes_once(monkeypatch):
+    read = []
+    word = passages.Suffixes.word
+    monkeypatch.setattr(passages.Suffixes, "word", lambda self, items, step: (read.append(len(items)), word(self, items, step))[1])
+    text = "".join(random.Random(3).choices("ab", k=3000)) * 4
+    starts = np.arange(len(text) - 50)
+    passages.Suffixes(passages.Hashed(text.encode()), starts).sorted(np.zeros(len(starts), np.int64))
+    assert sum(read) <= len(starts) * 7
