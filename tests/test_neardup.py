@@ -104,3 +104,21 @@ def test_a_gram_that_all_ads_share_makes_few_candidates(spark):
     candidates = neardup.candidate_pairs(leading, 0.5, 1e-9)
     assert candidates.count() < 100  # all pairs of ads with the common sentence: about 88,000
     assert candidates.exceptAll(neardup.candidate_pairs(leading, 0.5, 1e-9, block=50)).count() == 0
+
+
+def test_grams_are_counted_where_the_ads_lie(spark, capsys):
+    ads = ads_frame(spark, ["alpha bravo charlie alpha bravo charlie", "alpha", "", None])
+    post = neardup.trigram_postings(ads, english_stop_words())
+    assert {(r["ad"], r["gram"]): r["tf"] for r in post.collect()} == {
+        ("=u0", "alpha bravo charlie"): 2, ("=u0", "bravo charlie alpha"): 1, ("=u0", "charlie alpha bravo"): 1}
+    post.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_only_vectors_of_candidates_are_compared(spark, capsys):
+    weights = weights_of(spark, ads_frame(spark, [" ".join(WORDS[0:8]), " ".join(WORDS[0:8]), " ".join(WORDS[8:16])]))
+    cand = spark.createDataFrame([("t", "=u0", "=u1"), ("t", "=u0", "=u2")], "task string, ad_a string, ad_b string")
+    found = neardup.verify_pairs(cand, weights, 0.5)
+    assert [(r["ad_a"], r["ad_b"], round(r["sim"], 9)) for r in found.collect()] == [("=u0", "=u1", 1.0)]
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
