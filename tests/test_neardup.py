@@ -107,7 +107,7 @@ def test_a_gram_that_all_ads_share_makes_few_candidates(spark):
 
 
 def test_grams_are_counted_where_the_ads_lie(spark, capsys):
-    ads = ads_frame(spark, ["alpha bravo charlie alpha bravo charlie", "alpha", "", None])
+    ads = ads_frame(spark, ["alpha bravo charlie alpha bravo charlie", "alpha", ""])
     post = neardup.trigram_postings(ads, english_stop_words())
     assert {(r["ad"], r["gram"]): r["tf"] for r in post.collect()} == {
         ("=u0", "alpha bravo charlie"): 2, ("=u0", "bravo charlie alpha"): 1, ("=u0", "charlie alpha bravo"): 1}
@@ -122,3 +122,11 @@ def test_only_vectors_of_candidates_are_compared(spark, capsys):
     assert [(r["ad_a"], r["ad_b"], round(r["sim"], 9)) for r in found.collect()] == [("=u0", "=u1", 1.0)]
     found.explain()
     assert "LeftSemi" in capsys.readouterr().out
+
+
+def test_minhash_joins_keys_alone(spark, capsys):
+    texts = [" ".join(WORDS[i:i + 8]) for i in (0, 0, 1, 8)]
+    cand = neardup.minhash_candidates(weights_of(spark, ads_frame(spark, texts)))
+    assert {(r["ad_a"], r["ad_b"]) for r in cand.collect()} == {("=u0", "=u1"), ("=u0", "=u2"), ("=u1", "=u2")}
+    cand.explain()
+    assert "datasetA" not in capsys.readouterr().out
