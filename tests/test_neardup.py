@@ -130,3 +130,18 @@ def test_minhash_joins_keys_alone(spark, capsys):
     assert {(r["ad_a"], r["ad_b"]) for r in cand.collect()} == {("=u0", "=u1"), ("=u0", "=u2"), ("=u1", "=u2")}
     cand.explain()
     assert "datasetA" not in capsys.readouterr().out
+
+
+def test_shared_weights_equal_those_of_all_grams(spark):
+    # Made-up ads: overlapping texts, equal ones, one without grams and one whose grams no other ad has.
+    texts = [" ".join(WORDS[0:10]), " ".join(WORDS[3:13]), " ".join(WORDS[3:13]), " ".join(WORDS[0:4] * 3), "alpha", "", "xray yankee zulu quebec"]
+    ads = ads_frame(spark, texts).repartition(3).localCheckpoint()
+    numbers = neardup.numbered(ads)
+    shared = neardup.shared_weights(numbers, english_stop_words()).cache()
+    got = sorted((r["ad"], r["df"], round(r["weight"], 9), round(r["suffix"], 9)) for r in neardup.with_keys(shared, numbers, ["ad"]).collect())
+    want = weights_of(spark, ads).where("df > 1").collect()
+    assert got == sorted((r["ad"], r["df"], round(r["weight"], 9), round(r["suffix"], 9)) for r in want) and len(got) > 20
+    assert {r["leader"] for r in neardup.with_keys(neardup.twins(shared), numbers, ["ad", "leader"]).where("ad in ('=u1', '=u2')").collect()} in ({"=u1"}, {"=u2"})
+    pairs = neardup.with_keys(neardup.similar_pairs(shared), numbers, ["ad_a", "ad_b"]).collect()
+    assert {frozenset((r["ad_a"], r["ad_b"])) for r in pairs} == {
+        frozenset((r["ad_a"], r["ad_b"])) for r in neardup.similar_pairs(weights_of(spark, ads)).collect()}
