@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -145,3 +146,13 @@ def test_shared_weights_equal_those_of_all_grams(spark):
     pairs = neardup.with_keys(neardup.similar_pairs(shared), numbers, ["ad_a", "ad_b"]).collect()
     assert {frozenset((r["ad_a"], r["ad_b"])) for r in pairs} == {
         frozenset((r["ad_a"], r["ad_b"])) for r in neardup.similar_pairs(weights_of(spark, ads)).collect()}
+
+
+def test_parts_of_the_search_grow_in_number_with_the_ads(spark, capsys, monkeypatch):
+    monkeypatch.setattr(neardup, "ADS_OF_A_PART", 2)
+    ads = ads_frame(spark, [" ".join(WORDS[i % 9:i % 9 + 8]) for i in range(60)]).localCheckpoint()
+    shared = neardup.shared_weights(neardup.numbered(ads), english_stop_words())
+    assert shared.count() > 60
+    shared.explain()
+    plan = capsys.readouterr().out
+    assert all(re.search(rf"hashpartitioning\({key}#\d+L?, 30\)", plan) for key in ("gram", "ad"))
